@@ -182,20 +182,27 @@ def customer_revenue_lifetime(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lifetime revenue per customer and day, loaded one day at a time in order.
 
     Day D = the stored totals of day D-1 plus D's revenue, carrying idle customers
-    forward; each day's partition is written by a dynamic partition overwrite that
-    reads the previous day's partition of the same table.
+    forward. Each day's revenue per customer comes from that day's orders, summarised
+    once into a staged table clustered by day; each daily load reads the previous
+    day's partition of the target and writes day D's partition with a dynamic
+    partition overwrite, so rerunning a day replaces only that day.
     """
     wh = Warehouse.scratch(spark)
     st = stage_sources(wh, Sources(spark, sf_dir))
+    daily = R.revenue_by_day(
+        st.orders.filter(F.col("customer_id").isNotNull()), st.lines, st.prices, "customer_id",
+        R.CALENDAR_START, R.CALENDAR_END,
+    ).select("customer_id", F.coalesce("revenue", F.lit(0.0)).alias("revenue"), "event_date")
+    wh.replace_versioned("stg_customer_day_revenue", cluster_by_day(daily))
+    daily = wh.read("stg_customer_day_revenue")
     table = "customer_revenue_lifetime"
     wh.create_table(table, "customer_id bigint, revenue double, event_date date", ["event_date"])
     day = R.CALENDAR_START
     while day <= R.CALENDAR_END:
         prev = wh.read(table).filter(F.col("event_date") == F.lit(day - dt.timedelta(days=1)))
-        inc = R.customer_day_revenue(st.orders, st.lines, st.prices, day)
-        p = prev.select("customer_id", F.col("revenue").alias("__prev"))
-        j = p.join(inc, "customer_id", "full_outer")
-        total = F.coalesce("__prev", F.lit(0.0)) + F.coalesce("revenue", F.lit(0.0))
+        inc = daily.filter(F.col("event_date") == F.lit(day)).select("customer_id", F.col("revenue").alias("__inc"))
+        j = prev.select("customer_id", F.col("revenue").alias("__prev")).join(inc, "customer_id", "full_outer")
+        total = F.coalesce("__prev", F.lit(0.0)) + F.coalesce("__inc", F.lit(0.0))
         out = j.select("customer_id", total.alias("revenue"), F.lit(day).alias("event_date"))
         out.write.insertInto(wh.name(table), overwrite=True)
         day += dt.timedelta(days=1)
