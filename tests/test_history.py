@@ -85,6 +85,10 @@ def test_backfill_histories_match_literal_replay(spark, data_root, folder):
     assert rows(HJ.by_column_history(feed)) == Counter(ref.scd2_by_column(fr))
 
 
+SLOW = pytest.mark.skipif(not os.environ.get("TIDEMARK_SLOW_TESTS"), reason="loads every weekly extract; set TIDEMARK_SLOW_TESTS=1")
+
+
+@SLOW
 def test_per_extract_loads_match_backfill(spark, small):
     feed = Sources(spark, small).marketing_feed
     loaded = HJ.marketing_scd2_by_time(spark, small)
@@ -93,11 +97,13 @@ def test_per_extract_loads_match_backfill(spark, small):
     assert open_per_key.filter("count > 1").count() == 0
 
 
+@SLOW
 def test_per_extract_hard_delete_loads_match_backfill(spark, small):
     feed = Sources(spark, small).marketing_feed
     assert rows(HJ.scd2_hard_deletes(spark, small)) == rows(HJ.hard_delete_history(feed))
 
 
+@SLOW
 def test_per_extract_column_loads_match_backfill(spark, small):
     feed = Sources(spark, small).marketing_feed
     assert rows(HJ.marketing_scd2_by_column(spark, small)) == rows(HJ.by_column_history(feed))

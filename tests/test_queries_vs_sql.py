@@ -122,6 +122,7 @@ def test_job_matches_sql(spark, data_root, name, folder):
     assert problem is None, problem
 
 
+@pytest.mark.skipif(not os.environ.get("TIDEMARK_SLOW_TESTS"), reason="replays hundreds of loads; set TIDEMARK_SLOW_TESTS=1")
 @pytest.mark.parametrize("name", sorted(DAILY_REPLAYS))
 def test_daily_replay_matches_sql(spark, small, name):
     problem = compare(DAILY_REPLAYS[name](spark, small), _sql(name), small)

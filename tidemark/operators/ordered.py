@@ -37,7 +37,8 @@ def auto_bucket_width(df: DataFrame, column: str, target: int = TARGET_BUCKETS)
 
 
 def _bucket(column: str, width: int) -> Column:
-    return F.floor(F.col(column) / F.lit(width)).cast("bigint")
+    # integer division: monotone in the value and exact for any 64-bit value
+    return F.expr(f"CAST(`{column}` AS BIGINT) div {int(width)}")
 
 
 def _prefix_max(keys: Sequence[str], value: str, inclusive: bool) -> Column:

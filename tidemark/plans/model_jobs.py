@@ -12,13 +12,12 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.macros import latest_by, surrogate_key
 from tidemark.functions.timevars import epoch_seconds_to_ntz
 from tidemark.operators import audits as A
-from tidemark.operators.incremental import by_unique_key
 from tidemark.operators.intervals import DAY_MS
 from tidemark.plans import restaurant as R
 from tidemark.plans.history_jobs import by_time_history, hard_delete_history
@@ -238,37 +237,52 @@ def restate(wh: Warehouse, src: Sources, table: str, start: dt.date, end: dt.dat
     wh.record_interval(table, s_ms, e_ms)
 
 
-def visible_orders_latest(dine_orders: DataFrame, run_time: dt.datetime, start: dt.date, end: dt.date) -> DataFrame:
-    """Latest delivery per order id among rows loaded before ``run_time``, dated in range.
+def order_versions(dine_orders: DataFrame) -> DataFrame:
+    """Every distinct delivery of an order with the load time of the next delivery.
 
-    Only ids with some visible row dated in range can qualify, so the dedupe is
-    restricted to them by a semi-join; an id's latest row still decides its date.
+    A delivery is an order id's latest visible row for any run time T with
+    ``loaded_at < T <= next_loaded_at`` (or no next delivery). The window is per order
+    id, which holds only its few deliveries.
     """
-    visible = dine_orders.filter(F.col("loaded_at") < F.lit(run_time))
-    ids = visible.filter(F.col("event_date").between(F.lit(start), F.lit(end))).select("id").distinct()
-    latest = R.orders_latest(visible.join(ids, "id", "left_semi"))
-    return latest.filter(F.col("event_date").between(F.lit(start), F.lit(end)))
+    d = dine_orders.dropDuplicates(["id", "loaded_at"])
+    w = Window.partitionBy("id").orderBy("loaded_at")
+    return d.withColumn("next_loaded_at", F.lead("loaded_at").over(w))
+
+
+def visible_orders_latest(versions: DataFrame, run_time: dt.datetime, start: dt.date, end: dt.date) -> DataFrame:
+    """Latest delivery per order among rows loaded before ``run_time``, dated in range.
+
+    Read from the delivery versions with one filter: the date range prunes by the
+    day clustering, and the load-time bounds pick each id's latest visible row.
+    """
+    t = F.lit(run_time)
+    return versions.filter(
+        F.col("event_date").between(F.lit(start), F.lit(end))
+        & (F.col("loaded_at") < t)
+        & (F.col("next_loaded_at").isNull() | (F.col("next_loaded_at") >= t))
+    ).drop("next_loaded_at")
 
 
 def late_row_lookback(spark: SparkSession, sf_dir: str, lookback_days: int = 2) -> DataFrame:
     """Daily revenue runs that also recompute the previous two days for late orders.
 
     Run R happens at R + 1 day 00:00 and sees only orders loaded before then; it
-    replaces days R-2..R. Orders arriving later than that are missed, by design.
+    replaces days R-2..R and records them. Orders arriving later than that are missed,
+    by design. Deliveries are staged once with the load time of their successor, so
+    a run reads only its three days of orders.
     """
     src = Sources(spark, sf_dir)
     wh = Warehouse.scratch(spark)
-    lines = R.lines_distinct(src.order_lines)
-    prices = R.prices_daily(src.menu_prices)
-    wh.replace_versioned("stg_lines", lines, partitioned_by=["event_date"])
-    wh.replace_versioned("stg_prices", prices, partitioned_by=["event_date"])
-    lines, prices = wh.read("stg_lines"), wh.read("stg_prices")
+    wh.replace_versioned("stg_lines", cluster_by_day(R.lines_distinct(src.order_lines)))
+    wh.replace_versioned("stg_prices", cluster_by_day(R.prices_daily(src.menu_prices)))
+    wh.replace_versioned("stg_order_versions", cluster_by_day(order_versions(src.dine_orders)))
+    lines, prices, versions = wh.read("stg_lines"), wh.read("stg_prices"), wh.read("stg_order_versions")
     table = "customer_revenue_by_day"
     day = R.CALENDAR_START
     while day <= R.CALENDAR_END:
         run_time = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
         s = max(R.CALENDAR_START, day - dt.timedelta(days=lookback_days))
-        orders = visible_orders_latest(src.dine_orders, run_time, s, day)
+        orders = visible_orders_latest(versions, run_time, s, day)
         wh.replace_range(table, R.customer_revenue_by_day(orders, lines, prices, s, day), "event_date", s, day)
         wh.record_interval(table, date_to_epoch_ms(s), date_to_epoch_ms(day) + DAY_MS)
         day += dt.timedelta(days=1)
@@ -477,7 +491,8 @@ def order_upsert_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One current row per order, merging each arrival day's batch on the order id.
 
     Within a batch an id keeps its latest delivery; a matching stored row is replaced
-    whole. The result is each id's row with the greatest loaded_at.
+    whole. The target is partitioned by business day and each merge rewrites only the
+    days the batch touches. The result is each id's row with the greatest loaded_at.
     """
     src = Sources(spark, sf_dir)
     wh = Warehouse.scratch(spark)
@@ -485,10 +500,10 @@ def order_upsert_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     days = [r[0] for r in orders.select("__day").distinct().orderBy("__day").collect()]
     table = "orders_current"
     cols = [c for c in src.dine_orders.columns]
+    wh.create_table(table, src.dine_orders.schema, ["event_date"])
     for day in days:
         batch = latest_by(orders.filter(F.col("__day") == F.lit(day)).select(*cols), ["id"], ["loaded_at"])
-        target = wh.read(table) if wh.exists(table) else None
-        wh.replace_versioned(table, by_unique_key(target, batch, ["id"]), keep_versions=2)
+        wh.upsert_partitions(table, batch, ["id"], "event_date")
     return wh.read(table).select(*cols)
 
 

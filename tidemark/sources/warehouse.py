@@ -271,6 +271,39 @@ class Warehouse:
             keep = self.read(table).filter(~F.coalesce(t.between(F.lit(start), F.lit(end)), F.lit(False)))
             self.overwrite_from(table, keep.unionByName(batch), audit=audit)
 
+    def upsert_partitions(
+        self, table: str, batch: DataFrame, unique_key: Sequence[str], partition_col: str
+    ) -> None:
+        """Upsert by key, rewriting only the partitions the batch touches.
+
+        Touched partitions are those of the batch rows and those currently holding a
+        batch key (found by a semi-join on the key and partition columns only). Their
+        new content is the stored rows whose key is not in the batch plus the batch;
+        every other partition is left alone. Only the list of touched partition values
+        reaches the Spark driver.
+        """
+        if not self.exists(table):
+            self.create_table(table, batch.schema, [partition_col])
+        target = self.read(table)
+        keys = batch.select(*unique_key).distinct()
+        located = target.select(*unique_key, partition_col).join(keys, list(unique_key), "left_semi")
+        touched = [
+            r[0] for r in located.select(partition_col).union(batch.select(partition_col)).distinct().collect()
+        ]
+        values = [v for v in touched if v is not None]
+        in_touched = F.col(partition_col).isin(values) if values else F.lit(False)
+        if len(values) < len(touched):
+            in_touched = in_touched | F.col(partition_col).isNull()
+        kept = target.filter(in_touched).join(keys, list(unique_key), "left_anti")
+        dtype = target.schema[partition_col].dataType
+        bounds = {_partition_bound(v, dtype) for v in values}
+
+        def scope(spec: dict) -> bool:
+            value = spec[partition_col]
+            return value is not None and _partition_bound(value, dtype) in bounds
+
+        self.overwrite_from(table, kept.unionByName(batch.select(*target.columns)), scope=scope)
+
     # ------------------------------------------------------------------ versions & views
     def _versions(self, table: str) -> list[int]:
         prefix = f"{table}__v"
