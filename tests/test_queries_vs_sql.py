@@ -92,6 +92,8 @@ JOBS = {
     "order_item_fact": model_jobs.order_item_fact,
     "diner_dim_masked": model_jobs.diner_dim_masked,
     "write_audit_publish_revenue": model_jobs.write_audit_publish_revenue,
+    "customer_revenue_lifetime_backfill": model_jobs.customer_revenue_lifetime_backfill,
+    "ledger_gaps": interval_jobs.ledger_gaps,
 }
 
 # Jobs that replay hundreds of daily loads; checked on the smallest tables only.

@@ -302,3 +302,22 @@ def align_interval(start: dt.datetime | dt.date, end: dt.datetime | dt.date, uni
     if not allow_partial:
         e = e - e % u
     return s, max(s, e)
+
+
+def coverage_gaps(
+    coverage: DataFrame, keys: Sequence[str], start: str = "start_ts", end: str = "end_ts", bucket_width: int = DAY_MS
+) -> DataFrame:
+    """Gaps between consecutive merged ranges of each key: ``gap_start``, ``gap_end``, ``gap_ms``.
+
+    ``coverage`` must be merged (disjoint, non-touching ranges per key). The next
+    range's start comes from a bucketed lead, so a key with many ranges is not
+    gathered into one task.
+    """
+    nxt = next_value(coverage.select(*keys, start, end), list(keys), [start, end], start, bucket_width, "__next")
+    gaps = nxt.filter(F.col("__next").isNotNull())
+    return gaps.select(
+        *keys,
+        F.col(end).alias("gap_start"),
+        F.col("__next").alias("gap_end"),
+        (F.col("__next") - F.col(end)).alias("gap_ms"),
+    )

@@ -166,3 +166,11 @@ def deduplicate_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
             F.col("status").asc_nulls_last(),
         ],
     ).select("customer_id", "status", "updated_at", "extracted_at")
+
+
+def marketing_history_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The by-updated_at marketing history from all weekly extracts in one pass.
+
+    Used for initial loads and rebuilds; equal to loading the extracts one by one.
+    """
+    return by_time_history(Sources(spark, sf_dir).marketing_feed)

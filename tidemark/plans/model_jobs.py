@@ -63,7 +63,7 @@ def load_in_batches(
     time_column: str = "event_date",
     audit: Callable[[DataFrame], None] | None = None,
     bound: Callable[[dt.date], object] = lambda d: d,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> None:
     """Incremental-by-time-range load: replace each batch's range, then record it.
 
@@ -533,3 +533,14 @@ __all__ = [
     "order_upsert_by_key",
     "hard_delete_history",
 ]
+
+
+def customer_revenue_lifetime_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lifetime revenue per customer and day in one pass, equal to the day-by-day loads.
+
+    A per-customer day spine from ``sequence`` joined to daily revenue and summed with
+    a running window per customer (bounded by the days of the calendar).
+    """
+    src = Sources(spark, sf_dir)
+    orders = R.orders_latest(src.dine_orders)
+    return R.lifetime_revenue_backfill(orders, R.lines_distinct(src.order_lines), R.prices_daily(src.menu_prices))

@@ -77,6 +77,7 @@ class Warehouse:
         self._lock = threading.Lock()
         self._ledger_lock = threading.Lock()
         self._parts: dict[str, list[str]] = {}
+        self._locations: dict[str, str] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, prefix: str = "tidemark") -> "Warehouse":
@@ -183,6 +184,13 @@ class Warehouse:
             self.create_table(table, df.schema, partitioned_by)
         df.select(*[F.col(f"`{c}`") for c in self.columns(table)]).write.insertInto(self.name(table))
 
+    def table_location(self, table: str) -> str:
+        """Storage location of a table (from the catalog)."""
+        if table not in self._locations:
+            rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").collect()
+            self._locations[table] = next(r[1] for r in rows if r[0] == "Location").rstrip("/")
+        return self._locations[table]
+
     def overwrite_from(
         self,
         table: str,
@@ -193,47 +201,70 @@ class Warehouse:
     ) -> None:
         """Make ``table`` hold exactly ``df`` within ``scope``.
 
-        ``df`` is staged first, so it may read ``table`` itself. ``audit`` is called with
-        the staged rows before anything is published and may raise to abort the write.
-        For a partitioned table, partitions present in the stage are replaced and
-        partitions inside ``scope`` (a predicate on partition specs; default all) that
-        the stage lacks are dropped. An unpartitioned table is replaced whole.
+        ``df`` is written once, to a new folder inside the table's location, so it may
+        read ``table`` itself. ``audit`` is called with the written rows before anything
+        is published and may raise to abort. For a partitioned table, publishing
+        repoints each written partition at its new folder (catalog metadata only, no
+        second copy of the data) and drops partitions inside ``scope`` (a predicate on
+        partition specs; default all) that the new rows leave empty. An unpartitioned
+        table is replaced whole with an INSERT OVERWRITE from a staging table.
         """
         if not self.exists(table):
             self.create_table(table, df.schema, partitioned_by)
         parts = self.partition_columns(table)
         cols = self.columns(table)
-        stage = self._stage(df.select(*[F.col(f"`{c}`") for c in cols]), parts)
+        rows = df.select(*[F.col(f"`{c}`") for c in cols])
+        if not parts:
+            self._overwrite_by_copy(table, rows, audit)
+            return
+        schema = self.read(table).schema
+        folder = f"{self.table_location(table)}/_v{int(time.time() * 1000)}_{uuid.uuid4().hex[:8]}"
+        rows.hint("rebalance", *parts).write.partitionBy(*parts).parquet(folder)
+        written = self.spark.read.schema(schema).parquet(folder)
+        if audit is not None:
+            audit(written)
+        staged = _partition_folders(written.inputFiles(), folder, parts)
+        before = self.partitions(table)
+        keep = {tuple(sorted(spec.items())) for spec, _ in staged}
+        if any(v is None for spec, _ in staged for v in spec.values()):
+            # a NULL partition value has no literal form in partition DDL: copy instead
+            self._insert_partitions(table, written, before, keep, scope)
+            return
+        existing = {tuple(sorted(s.items())) for s in before}
+        added = []
+        for spec, path in staged:
+            key = tuple(sorted(spec.items()))
+            clause = "PARTITION (" + ", ".join(f"`{k}` = {_sql_literal(v)}" for k, v in spec.items()) + ")"
+            if key in existing:
+                self.spark.sql(f"ALTER TABLE {self.name(table)} {clause} SET LOCATION '{path}'")
+            else:
+                added.append(f"{clause} LOCATION '{path}'")
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {' '.join(added)}")
+        stale = [s for s in before if tuple(sorted(s.items())) not in keep and (scope is None or scope(s))]
+        self.drop_partitions(table, stale)
+
+    def _insert_partitions(self, table, written: DataFrame, before, keep, scope) -> None:
+        written.createOrReplaceTempView("__tidemark_written")
+        try:
+            self.spark.sql(f"INSERT OVERWRITE TABLE {self.name(table)} SELECT * FROM __tidemark_written")
+        finally:
+            self.spark.catalog.dropTempView("__tidemark_written")
+        stale = [s for s in before if tuple(sorted(s.items())) not in keep and (scope is None or scope(s))]
+        self.drop_partitions(table, stale)
+
+    def _overwrite_by_copy(self, table: str, rows: DataFrame, audit) -> None:
+        stage = self._stage(rows)
         try:
             if audit is not None:
                 audit(self.read(stage))
-            before = self.partitions(table) if parts else []
-            staged = self.partitions(stage) if parts else []
-            self.spark.sql(
-                f"INSERT OVERWRITE TABLE {self.name(table)} SELECT * FROM {self.name(stage)}"
-            )
-            if parts:
-                keep = {tuple(sorted(s.items())) for s in staged}
-                stale = [
-                    s for s in before
-                    if tuple(sorted(s.items())) not in keep and (scope is None or scope(s))
-                ]
-                self.drop_partitions(table, stale)
+            self.spark.sql(f"INSERT OVERWRITE TABLE {self.name(table)} SELECT * FROM {self.name(stage)}")
         finally:
             self.drop_table(stage)
 
     def replace_partitions(self, table: str, df: DataFrame, partitioned_by: Sequence[str]) -> None:
         """Replace exactly the partitions that ``df`` has rows for; the rest stay."""
-        if not self.exists(table):
-            self.create_table(table, df.schema, partitioned_by)
-        cols = self.columns(table)
-        stage = self._stage(df.select(*[F.col(f"`{c}`") for c in cols]), self.partition_columns(table))
-        try:
-            self.spark.sql(
-                f"INSERT OVERWRITE TABLE {self.name(table)} SELECT * FROM {self.name(stage)}"
-            )
-        finally:
-            self.drop_table(stage)
+        self.overwrite_from(table, df, partitioned_by, scope=lambda spec: False)
 
     def replace_range(
         self,
@@ -427,6 +458,22 @@ class Warehouse:
         return self.read("_intervals")
 
 
+def _partition_folders(files: Sequence[str], folder: str, parts: Sequence[str]) -> list[tuple[dict, str]]:
+    """(partition spec, partition folder) for every partition written under ``folder``."""
+    marker = "/" + folder.rstrip("/").rsplit("/", 1)[-1] + "/"
+    out: dict[tuple, tuple[dict, str]] = {}
+    for f in files:
+        head, _, rest = f.partition(marker)
+        segments = rest.split("/")[: len(parts)]
+        spec = {}
+        for seg in segments:
+            key, _, value = seg.partition("=")
+            value = unquote(value)
+            spec[unquote(key)] = None if value == HIVE_NULL_PARTITION else value
+        out[tuple(sorted(spec.items()))] = (spec, head + marker + "/".join(segments))
+    return list(out.values())
+
+
 def _partition_bound(value, dtype):
     """Comparable form of a range bound or partition text for a partition column type."""
     if isinstance(dtype, DateType):
