@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -56,11 +55,3 @@ def capture_schema(spark: SparkSession, df: DataFrame) -> DataFrame:
         schema_rows(df.schema),
         "position int, column_name string, data_type string, nullable boolean",
     )
-
-
-def column_names_lower(df: DataFrame) -> list[str]:
-    return [c.lower() for c in df.columns]
-
-
-def lit_null(data_type) -> F.Column:
-    return F.lit(None).cast(data_type)

@@ -16,7 +16,6 @@ Only partition lists and table names reach the Spark driver; rows never do.
 from __future__ import annotations
 
 import datetime as dt
-import itertools
 import threading
 import time
 import uuid
@@ -64,8 +63,6 @@ class Warehouse:
     folder, so independent runs never collide.
     """
 
-    _clock = itertools.count()
-
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = apply_runtime_defaults(spark)
         self.database = database
