@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.macros import latest_by
 from tidemark.operators import audits as A
+from tidemark.operators.incremental import self_referencing_totals
 from tidemark.operators.intervals import DAY_MS
 from tidemark.plans import restaurant as R
 from tidemark.plans.history_jobs import by_time_history
@@ -198,10 +199,8 @@ def customer_revenue_lifetime(spark: SparkSession, sf_dir: str) -> DataFrame:
     day = R.CALENDAR_START
     while day <= R.CALENDAR_END:
         prev = wh.read(table).filter(F.col("event_date") == F.lit(day - dt.timedelta(days=1)))
-        inc = daily.filter(F.col("event_date") == F.lit(day)).select("customer_id", F.col("revenue").alias("__inc"))
-        j = prev.select("customer_id", F.col("revenue").alias("__prev")).join(inc, "customer_id", "full_outer")
-        total = F.coalesce("__prev", F.lit(0.0)) + F.coalesce("__inc", F.lit(0.0))
-        out = j.select("customer_id", total.alias("revenue"), F.lit(day).alias("event_date"))
+        inc = daily.filter(F.col("event_date") == F.lit(day))
+        out = self_referencing_totals(prev, inc, ["customer_id"], "revenue", "event_date", day)
         out.write.insertInto(wh.name(table), overwrite=True)
         day += dt.timedelta(days=1)
     return wh.read(table).select("customer_id", "revenue", "event_date")

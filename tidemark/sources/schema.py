@@ -5,9 +5,10 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     ByteType,
     DataType,
     DecimalType,
@@ -16,6 +17,7 @@ from pyspark.sql.types import (
     IntegerType,
     LongType,
     ShortType,
+    StructField,
     StructType,
 )
 
@@ -28,14 +30,37 @@ def _as_struct(schema: StructType | str) -> StructType:
     return schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
 
 
+def _conform_value(value: Column, source: DataType | None, target: DataType) -> Column:
+    """Cast ``value`` (of type ``source``) to ``target``, recursing into structs and arrays
+    so nested fields are reordered, cast, padded with NULL or dropped by name."""
+    if source is None:
+        return F.lit(None).cast(target)
+    if isinstance(target, StructType) and isinstance(source, StructType):
+        have = {f.name.lower(): f for f in source.fields}
+        fields = []
+        for f in target.fields:
+            sf = have.get(f.name.lower())
+            inner = value.getField(sf.name) if sf is not None else None
+            fields.append(_conform_value(inner, sf.dataType if sf is not None else None, f.dataType).alias(f.name))
+        return F.when(value.isNull(), F.lit(None).cast(target)).otherwise(F.struct(*fields))
+    if isinstance(target, ArrayType) and isinstance(source, ArrayType):
+        if source.elementType == target.elementType:
+            return value
+        return F.transform(value, lambda x: _conform_value(x, source.elementType, target.elementType))
+    if source == target:
+        return value
+    return value.cast(target)
+
+
 def conform(df: DataFrame, schema: StructType | str) -> DataFrame:
-    """Order and cast ``df`` to ``schema``; absent columns become typed NULLs, extra ones go."""
+    """Order and cast ``df`` to ``schema``; absent columns (and nested fields) become typed
+    NULLs, extra ones go."""
     schema = _as_struct(schema)
-    present = {c.lower(): c for c in df.columns}
+    present = {f.name.lower(): f for f in df.schema.fields}
     cols = []
     for f in schema.fields:
         src = present.get(f.name.lower())
-        value = F.col(f"`{src}`").cast(f.dataType) if src is not None else F.lit(None).cast(f.dataType)
+        value = _conform_value(F.col(f"`{src.name}`") if src else None, src.dataType if src else None, f.dataType)
         cols.append(value.alias(f.name))
     return df.select(*cols)
 
@@ -91,22 +116,29 @@ class SchemaChange:
         return self.kind in ("drop", "retype")
 
 
-def plan_schema_change(current: StructType, new: StructType) -> list[SchemaChange]:
-    """Changes that turn ``current`` into ``new``; an incompatible retype is drop + add."""
+def plan_schema_change(current: StructType, new: StructType, prefix: str = "") -> list[SchemaChange]:
+    """Changes that turn ``current`` into ``new``; an incompatible retype is drop + add.
+
+    Struct columns are compared field by field, so a field added to or dropped from a
+    nested struct is reported with its dotted path (``address.zip``).
+    """
     cur = {f.name.lower(): f for f in current.fields}
     nxt = {f.name.lower(): f for f in new.fields}
     changes = []
     for name, f in cur.items():
+        path = prefix + f.name
         if name not in nxt:
-            changes.append(SchemaChange(f.name, "drop", f.dataType.simpleString(), None))
+            changes.append(SchemaChange(path, "drop", f.dataType.simpleString(), None))
+        elif isinstance(f.dataType, StructType) and isinstance(nxt[name].dataType, StructType):
+            changes.extend(plan_schema_change(f.dataType, nxt[name].dataType, path + "."))
         elif nxt[name].dataType != f.dataType:
             kind = "widen" if _widens(f.dataType, nxt[name].dataType) else "retype"
             changes.append(
-                SchemaChange(f.name, kind, f.dataType.simpleString(), nxt[name].dataType.simpleString())
+                SchemaChange(path, kind, f.dataType.simpleString(), nxt[name].dataType.simpleString())
             )
     for name, f in nxt.items():
         if name not in cur:
-            changes.append(SchemaChange(f.name, "add", None, f.dataType.simpleString()))
+            changes.append(SchemaChange(prefix + f.name, "add", None, f.dataType.simpleString()))
     return changes
 
 
@@ -136,30 +168,33 @@ def evolved_schema(
     """Target schema after enforcing the additive and destructive policies.
 
     Stored columns keep their order (dropped ones removed, widened ones retyped);
-    added columns follow in batch order. ``ignore`` leaves that class of change out.
+    added columns follow in batch order; nested structs evolve the same way field by
+    field. ``ignore`` leaves that class of change out.
     """
     changes = plan_schema_change(current, new)
-    destructive = [c for c in changes if c.destructive]
-    additive = [c for c in changes if not c.destructive]
-    apply_destructive = _check(on_destructive, destructive, "destructive")
-    apply_additive = _check(on_additive, additive, "additive")
+    apply_destructive = _check(on_destructive, [c for c in changes if c.destructive], "destructive")
+    apply_additive = _check(on_additive, [c for c in changes if not c.destructive], "additive")
+    return _merge_struct(current, new, apply_destructive, apply_additive)
+
+
+def _merge_struct(current: StructType, new: StructType, destructive: bool, additive: bool) -> StructType:
     nxt = {f.name.lower(): f for f in new.fields}
     fields = []
     for f in current.fields:
         n = nxt.get(f.name.lower())
         if n is None:
-            if not apply_destructive:
+            if not destructive:
                 fields.append(f)
+        elif isinstance(f.dataType, StructType) and isinstance(n.dataType, StructType):
+            fields.append(StructField(f.name, _merge_struct(f.dataType, n.dataType, destructive, additive), True))
         elif n.dataType != f.dataType:
             if _widens(f.dataType, n.dataType):
-                fields.append(n if apply_additive else f)
-            elif apply_destructive:
-                fields.append(n)
+                fields.append(n if additive else f)
             else:
-                fields.append(f)
+                fields.append(n if destructive else f)
         else:
             fields.append(f)
-    if apply_additive:
+    if additive:
         have = {f.name.lower() for f in current.fields}
         fields.extend(f for f in new.fields if f.name.lower() not in have)
     return StructType(fields)
