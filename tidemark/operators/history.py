@@ -101,6 +101,7 @@ def scd2_by_time(
     invalidate_hard_deletes: bool = False,
     updated_at_as_valid_from: bool = False,
     batch_order: Sequence[str | Column] | None = None,
+    changes_only: bool = False,
 ) -> DataFrame:
     """Merge one batch into a history, versioning by the source's ``updated_at``.
 
@@ -114,6 +115,10 @@ def scd2_by_time(
     * With ``invalidate_hard_deletes``, an open key missing from the batch closes at
       ``execution_time``; a key without an open row that comes back opens at
       ``greatest(last valid_to, updated_at)`` (its last valid_to when updated_at is NULL).
+
+    With ``changes_only`` the previously closed rows are left out of the result: it
+    then holds the rows that replace the open ones (kept, closed or new), which is
+    all a writer that stores closed rows separately needs to write.
     """
     attrs = _attr_columns(batch, unique_key)
     order = batch_order or [updated_at, *[a for a in attrs if a != updated_at]]
@@ -145,6 +150,8 @@ def scd2_by_time(
         has_b & ~has_o, _version(attrs, "b_", insert_from, F.lit(None).cast("timestamp_ntz"))
     )
     merged = _emit(joined, unique_key, [F.when(has_o, kept_open), open_new])
+    if changes_only:
+        return merged
     return closed.select(*merged.columns).unionByName(merged)
 
 
@@ -158,6 +165,7 @@ def scd2_by_column(
     execution_time_as_valid_from: bool = False,
     updated_at: str | None = None,
     batch_order: Sequence[str | Column] | None = None,
+    changes_only: bool = False,
 ) -> DataFrame:
     """Merge one batch into a history, versioning when a checked column changes.
 
@@ -167,6 +175,7 @@ def scd2_by_column(
     Later, new keys and changed keys open at ``execution_time`` (or at their
     ``updated_at`` column when one is named), closing the previous version there.
     Unchanged keys keep their stored row, including its stored ``updated_at``.
+    ``changes_only`` works as for :func:`scd2_by_time`.
     """
     attrs = _attr_columns(batch, unique_key)
     checked = [a for a in attrs if a != updated_at] if columns == "*" else list(columns)
@@ -194,6 +203,8 @@ def scd2_by_column(
         has_b & ~has_o, _version(attrs, "b_", exec_ts, F.lit(None).cast("timestamp_ntz"))
     )
     merged = _emit(joined, unique_key, [F.when(has_o, kept_open), open_new])
+    if changes_only:
+        return merged
     return closed.select(*merged.columns).unionByName(merged)
 
 

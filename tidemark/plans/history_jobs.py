@@ -25,6 +25,9 @@ from tidemark.sources.tables import Sources
 from tidemark.sources.warehouse import Warehouse
 
 HISTORY_COLUMNS = ["customer_id", "status", "updated_at", "valid_from", "valid_to"]
+# Partition column of stored histories: current versions vs. versions closed by a load.
+SEGMENT = "_segment"
+OPEN = "open"
 # Within one extract a customer keeps its row with the latest updated_at, then the
 # greatest status (NULL lowest in both).
 EXTRACT_ORDER = ["updated_at", "status"]
@@ -43,8 +46,13 @@ def load_extracts(
 ) -> DataFrame:
     """Merge every extract into ``table`` in extract order, one load per extract.
 
-    Extracts already recorded in the ledger are skipped, so the job can be rerun
-    after a stop without applying an extract twice.
+    The history table is partitioned by segment: ``open`` holds the current versions,
+    and each load adds a ``closed_<load>`` partition with the versions it closed.
+    A load reads only the open partition, writes its replacement plus the newly
+    closed rows, and repoints partitions; closed versions are never rewritten, so a
+    load costs the size of the current versions, not of the whole history.
+    Extracts already recorded in the ledger are skipped, so the job can be rerun after
+    a stop without applying an extract twice.
     """
     done = {
         r[0]
@@ -54,11 +62,15 @@ def load_extracts(
         key = _epoch_ms(ts)
         if key in done:
             continue
-        previous = wh.read(table) if wh.exists(table) else None
-        new = merge(previous, R.marketing_batch(feed, ts), ts)
-        wh.replace_versioned(table, new.select(*HISTORY_COLUMNS), keep_versions=2)
+        stored = wh.read(table).drop(SEGMENT) if wh.exists(table) else None
+        changes = merge(stored, R.marketing_batch(feed, ts), ts)
+        segment = F.when(F.col("valid_to").isNull(), F.lit(OPEN)).otherwise(F.lit(f"closed_{key}"))
+        rows = changes.select(*HISTORY_COLUMNS, segment.alias(SEGMENT))
+        if not wh.exists(table):
+            wh.create_table(table, rows.schema, [SEGMENT])
+        wh.overwrite_from(table, rows, scope=lambda spec: spec[SEGMENT] == OPEN)
         wh.record_interval(table, key, key + 1)
-    return wh.read(table)
+    return wh.read(table).select(*HISTORY_COLUMNS)
 
 
 def _epoch_ms(ts) -> int:
@@ -68,7 +80,7 @@ def _epoch_ms(ts) -> int:
 def _by_time(prev, batch, ts, hard_deletes=False):
     return H.scd2_by_time(
         prev, batch, ["customer_id"], "updated_at", ts,
-        invalidate_hard_deletes=hard_deletes, batch_order=EXTRACT_ORDER,
+        invalidate_hard_deletes=hard_deletes, batch_order=EXTRACT_ORDER, changes_only=True,
     )
 
 
@@ -93,7 +105,9 @@ def marketing_scd2_by_column(spark: SparkSession, sf_dir: str) -> DataFrame:
     wh = Warehouse.scratch(spark)
 
     def merge(prev, batch, ts):
-        return H.scd2_by_column(prev, batch, ["customer_id"], ["status"], ts, batch_order=EXTRACT_ORDER)
+        return H.scd2_by_column(
+            prev, batch, ["customer_id"], ["status"], ts, batch_order=EXTRACT_ORDER, changes_only=True
+        )
 
     return load_extracts(wh, Sources(spark, sf_dir).marketing_feed, "marketing_history", merge)
 
