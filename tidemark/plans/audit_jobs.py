@@ -1,7 +1,7 @@
 """The warehouse's data-quality checks on its raw tables, one job per check.
 
 Each job reads one raw table and returns the audit's violations (empty = passed).
-Thresholds and patterns are the warehouse's data contracts for those tables.
+Thresholds and patterns are the warehouse's data-quality rules for those tables.
 """
 
 from __future__ import annotations
