@@ -48,6 +48,11 @@ def surrogate_key(*fields: str | Column, hash_function: str = "md5", null_text:
     raise ValueError(f"unsupported hash function {hash_function!r}")
 
 
+def mask(field: str | Column) -> Column:
+    """Masked form of a personal value: its lower-case hex MD5; NULL stays NULL."""
+    return F.md5(_col(field).cast("string"))
+
+
 def safe_add(*fields: str | Column) -> Column:
     """Sum treating NULL as 0; NULL only when every operand is NULL."""
     cols = [_col(f) for f in fields]

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.macros import latest_by
+from tidemark.functions.macros import latest_by, mask
 from tidemark.operators import audits as A
 from tidemark.operators.incremental import self_referencing_totals
 from tidemark.operators.intervals import DAY_MS
@@ -375,9 +375,9 @@ def diner_dim_masked(spark: SparkSession, sf_dir: str, batch_days: int = 200) ->
         rows = valid.filter(F.col("register_ds").between(F.lit(s.isoformat()), F.lit(e.isoformat())))
         return rows.select(
             F.col("id").alias("customer_id"),
-            F.md5("name").alias("name"),
-            F.md5("email").alias("email"),
-            F.md5("phone").alias("phone"),
+            mask("name").alias("name"),
+            mask("email").alias("email"),
+            mask("phone").alias("phone"),
             "register_ds",
         ).distinct()
 
