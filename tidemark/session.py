@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Runtime settings every job relies on: adaptive execution re-plans joins from real
@@ -25,18 +27,25 @@ def shared_root(spark: SparkSession) -> str:
     """Folder shared by the cluster for written tables and checkpoints.
 
     It is the ``spark.checkpoint.dir`` setting, or the checkpoint directory set on the
-    SparkContext. There is deliberately no fallback to a machine-local folder: on a
-    cluster every executor must see the same files.
+    SparkContext. On a cluster there is deliberately no fallback to a machine-local
+    folder: every executor must see the same files. Only a local-mode session (one
+    machine) without either setting gets a fresh temporary folder, which is then set
+    as its checkpoint directory.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if value:
         return value.rstrip("/")
     try:
-        ctx_dir = spark.sparkContext.getCheckpointDir()
+        context = spark.sparkContext
     except Exception:
-        ctx_dir = None
+        context = None
+    ctx_dir = context.getCheckpointDir() if context is not None else None
     if ctx_dir:
         return ctx_dir.rstrip("/")
+    if context is not None and context.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="tidemark-")
+        context.setCheckpointDir(folder)
+        return context.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "No shared folder configured: set spark.checkpoint.dir (or call "
         "SparkContext.setCheckpointDir) to a location every executor can reach."
