@@ -200,11 +200,12 @@ class Warehouse:
 
         ``df`` is written once, to a new folder inside the table's location, so it may
         read ``table`` itself. ``audit`` is called with the written rows before anything
-        is published and may raise to abort. For a partitioned table, publishing
-        repoints each written partition at its new folder (catalog metadata only, no
-        second copy of the data) and drops partitions inside ``scope`` (a predicate on
-        partition specs; default all) that the new rows leave empty. An unpartitioned
-        table is replaced whole with an INSERT OVERWRITE from a staging table.
+        is published and may raise to abort. For a partitioned table, publishing swaps
+        partitions in the catalog: the replaced partitions and those inside ``scope`` (a
+        predicate on partition specs; default all) that the new rows leave empty are
+        dropped, and every written partition is added at its new folder - two catalog
+        statements, no second copy of the data. An unpartitioned table is replaced whole
+        with an INSERT OVERWRITE from a staging table.
         """
         if not self.exists(table):
             self.create_table(table, df.schema, partitioned_by)
@@ -228,18 +229,17 @@ class Warehouse:
             self._insert_partitions(table, written, before, keep, scope)
             return
         existing = {tuple(sorted(s.items())) for s in before}
-        added = []
-        for spec, path in staged:
-            key = tuple(sorted(spec.items()))
-            clause = "PARTITION (" + ", ".join(f"`{k}` = {_sql_literal(v)}" for k, v in spec.items()) + ")"
-            if key in existing:
-                self.spark.sql(f"ALTER TABLE {self.name(table)} {clause} SET LOCATION '{path}'")
-            else:
-                added.append(f"{clause} LOCATION '{path}'")
-        if added:
-            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {' '.join(added)}")
+        replaced = [spec for spec, _ in staged if tuple(sorted(spec.items())) in existing]
         stale = [s for s in before if tuple(sorted(s.items())) not in keep and (scope is None or scope(s))]
-        self.drop_partitions(table, stale)
+        # two catalog statements whatever the number of partitions: drop the replaced and
+        # emptied ones (their superseded folders go with them), add the new folders
+        self.drop_partitions(table, replaced + stale)
+        added = " ".join(
+            "PARTITION (" + ", ".join(f"`{k}` = {_sql_literal(v)}" for k, v in spec.items()) + f") LOCATION '{path}'"
+            for spec, path in staged
+        )
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {added}")
 
     def _insert_partitions(self, table, written: DataFrame, before, keep, scope) -> None:
         written.createOrReplaceTempView("__tidemark_written")
