@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -16,14 +17,22 @@ SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__)
 
 
 def _split_by_arrival(src_file: str, out_dir: str, order_col: str, chunks: int) -> list[str]:
-    """Write the rows of ``src_file`` as ``chunks`` files in arrival order; return their paths."""
-    table = pq.read_table(src_file).sort_by(order_col)
+    """Write the rows of ``src_file`` as ``chunks`` files in arrival order; return their paths.
+
+    The file source takes files in modification-time order, so each file gets a later
+    modification time than the one before it.
+    """
+    table = pq.read_table(src_file)
+    tie = "request_id" if "request_id" in table.column_names else "id"
+    table = table.sort_by([(order_col, "ascending"), (tie, "ascending")])
     size = -(-table.num_rows // chunks)
     paths = []
+    base = time.time() - 10 * chunks
     for i in range(chunks):
         part = table.slice(i * size, size)
         path = os.path.join(out_dir, f"part-{i:03d}.parquet")
         pq.write_table(part, path)
+        os.utime(path, (base + 10 * i, base + 10 * i))
         paths.append(path)
     return paths
 
