@@ -489,18 +489,22 @@ def order_upsert_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One current row per order, merging each arrival day's batch on the order id.
 
     Within a batch an id keeps its latest delivery; a matching stored row is replaced
-    whole. The target is partitioned by business day and each merge rewrites only the
-    days the batch touches. The result is each id's row with the greatest loaded_at.
+    whole. The arrival batches are cut once (latest delivery per id and arrival day,
+    clustered by arrival day), so each merge reads only its own day. The target is
+    partitioned by business day and each merge rewrites only the days the batch
+    touches. The result is each id's row with the greatest loaded_at.
     """
     src = Sources(spark, sf_dir)
     wh = Warehouse.scratch(spark)
-    orders = src.dine_orders.withColumn("__day", F.to_date("loaded_at"))
-    days = [r[0] for r in orders.select("__day").distinct().orderBy("__day").collect()]
+    cols = list(src.dine_orders.columns)
+    arrivals = latest_by(src.dine_orders.withColumn("arrival_day", F.to_date("loaded_at")), ["id", "arrival_day"], ["loaded_at"])
+    wh.replace_versioned("stg_order_arrivals", cluster_by_day(arrivals, "arrival_day"))
+    arrivals = wh.read("stg_order_arrivals")
+    days = [r[0] for r in arrivals.select("arrival_day").distinct().orderBy("arrival_day").collect()]
     table = "orders_current"
-    cols = [c for c in src.dine_orders.columns]
     wh.create_table(table, src.dine_orders.schema, ["event_date"])
     for day in days:
-        batch = latest_by(orders.filter(F.col("__day") == F.lit(day)).select(*cols), ["id"], ["loaded_at"])
+        batch = arrivals.filter(F.col("arrival_day") == F.lit(day)).select(*cols)
         wh.upsert_partitions(table, batch, ["id"], "event_date")
     return wh.read(table).select(*cols)
 
