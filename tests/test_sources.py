@@ -25,12 +25,14 @@ def _write(text: str) -> str:
 
 
 def test_seed_csv_types_and_na_values(spark):
+    # made-up seed rows for the test
     path = _write("id;name;active;since\n1;Ana;yes;2024-01-02\n2;N/A;0;\n3; Bo ;true;2024-02-29\n")
     df = seed_csv(spark, path, "id bigint, name string, active boolean, since date", delimiter=";", na_values={"name": ["-"]})
     got = [tuple(r) for r in df.orderBy("id").collect()]
     assert got[0] == (1, "Ana", True, dt.date(2024, 1, 2))
     assert got[1][1] is None and got[1][2] is False and got[1][3] is None
     assert got[2][1] == " Bo " and got[2][3] == dt.date(2024, 2, 29)
+    # a deliberately impossible date, made up for the test
     bad = _write("id,since\n1,2024-02-30\n")
     with pytest.raises(PySparkException):
         seed_csv(spark, bad, "id bigint, since date").collect()
@@ -43,6 +45,7 @@ def test_seed_csv_missing_column_fails(spark):
 
 
 def test_seed_csv_bad_line_fails(spark):
+    # a deliberately malformed line, made up for the test
     path = _write("id,n\n1,2\nx,3\n")
     with pytest.raises(PySparkException):
         seed_csv(spark, path, "id bigint, n bigint").collect()
