@@ -94,6 +94,7 @@ JOBS = {
     "write_audit_publish_revenue": model_jobs.write_audit_publish_revenue,
     "customer_revenue_lifetime_backfill": model_jobs.customer_revenue_lifetime_backfill,
     "ledger_gaps": interval_jobs.ledger_gaps,
+    "model_freshness": interval_jobs.model_freshness,
     "marketing_history_backfill": history_jobs.marketing_history_backfill,
     "scd2_current": history_jobs.scd2_current,
     "scd2_deleted_keys": history_jobs.scd2_deleted_keys,
