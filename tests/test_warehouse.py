@@ -90,3 +90,12 @@ def test_ledger_and_batches(spark, wh):
     assert date_batches(D(2024, 1, 1), D(2024, 1, 25), 10) == [
         (D(2024, 1, 1), D(2024, 1, 10)), (D(2024, 1, 11), D(2024, 1, 20)), (D(2024, 1, 21), D(2024, 1, 25))
     ]
+
+
+def test_upsert_with_null_partition_values(spark, wh):
+    first = spark.createDataFrame([(1, "a", None), (2, "b", D(2024, 1, 2))], SCHEMA)
+    wh.upsert_partitions("t", first, ["id"], "d")
+    wh.upsert_partitions("t", spark.createDataFrame([(1, "a2", D(2024, 1, 3)), (3, "c", None)], SCHEMA), ["id"], "d")
+    assert rows(wh.read("t")) == Counter([(1, "a2", D(2024, 1, 3)), (2, "b", D(2024, 1, 2)), (3, "c", None)])
+    wh.upsert_partitions("t", spark.createDataFrame([(3, "c2", D(2024, 1, 2))], SCHEMA), ["id"], "d")
+    assert rows(wh.read("t")) == Counter([(1, "a2", D(2024, 1, 3)), (2, "b", D(2024, 1, 2)), (3, "c2", D(2024, 1, 2))])

@@ -242,11 +242,8 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {added}")
 
     def _insert_partitions(self, table, written: DataFrame, before, keep, scope) -> None:
-        written.createOrReplaceTempView("__tidemark_written")
-        try:
-            self.spark.sql(f"INSERT OVERWRITE TABLE {self.name(table)} SELECT * FROM __tidemark_written")
-        finally:
-            self.spark.catalog.dropTempView("__tidemark_written")
+        # dynamic partition overwrite: replaces exactly the partitions present in ``written``
+        written.write.insertInto(self.name(table), overwrite=True)
         stale = [s for s in before if tuple(sorted(s.items())) not in keep and (scope is None or scope(s))]
         self.drop_partitions(table, stale)
 
@@ -326,9 +323,13 @@ class Warehouse:
         dtype = target.schema[partition_col].dataType
         bounds = {_partition_bound(v, dtype) for v in values}
 
+        null_touched = len(values) < len(touched)
+
         def scope(spec: dict) -> bool:
             value = spec[partition_col]
-            return value is not None and _partition_bound(value, dtype) in bounds
+            if value is None:
+                return null_touched
+            return _partition_bound(value, dtype) in bounds
 
         self.overwrite_from(table, kept.unionByName(batch.select(*target.columns)), scope=scope)
 
