@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.decontamination import find_passages
 from tidemark.llm.mixing import mix
 from tidemark.llm.quality import judged
+from tidemark.llm.repeated_bytes import without_repeated_bytes
+from tidemark.llm.repeated_passages import without_repeated_passages
 from tidemark.llm.simhash import near_duplicate_groups
+from tidemark.llm.token_counts import counter_of_model, token_counts
 from tidemark.llm.token_files import crc32_of_ids, read_token_files, write_token_files
 from tidemark.sources.tables import read_table
 
@@ -26,6 +31,29 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
+def piece_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and greedy word pieces of each document."""
+    model = tokenizer_path("piece_bpe_32k.model")
+    return token_counts(read_table(spark, folder, "documents"), partial(counter_of_model, model))
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without 50-word passages that an earlier one has."""
+    rest = without_repeated_passages(read_table(spark, folder, "documents"), length=50)
+    return rest.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without 400-byte strings that occur twice or more."""
+    rest = without_repeated_bytes(read_table(spark, folder, "documents"), length=400)
+    return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the share of the item's words they hold."""
+    return find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Place, length and checksum of each document in the corpus's token files."""
     docs = read_table(spark, folder, "documents")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,20 +40,17 @@ def map_rows(df: DataFrame, function: Callable[..., Iterable[tuple]], schema: st
     """Rows that the generator ``function`` makes of each row of ``df``, as Arrow batches.
 
     ``function`` gets the values of a row in column order, one row at a time, so a task
-    holds one batch and one document's working arrays. It may be a factory's product:
-    an attribute ``start`` is called once per task and returns the generator to use.
+    holds one batch and one document's working arrays.
     """
     spark_schema: StructType = _parse_datatype_string(schema)
     arrow_schema = to_arrow_schema(spark_schema)
-    start = getattr(function, "start", None)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        use = start() if start else function
         for batch in batches:
             made: list[tuple] = []
             size = 0
             for i in range(batch.num_rows):
-                for row in use(*(column[i].as_py() for column in batch.columns)):
+                for row in function(*(column[i].as_py() for column in batch.columns)):
                     made.append(row)
                     size += sum(len(x) for x in row if hasattr(x, "__len__"))
                 if size > 4_000_000 or len(made) > 50_000:
@@ -70,6 +68,37 @@ def map_rows(df: DataFrame, function: Callable[..., Iterable[tuple]], schema: st
     return df.mapInArrow(run, spark_schema)
 
 
+def map_arrays(df: DataFrame, function: Callable[..., tuple | None], schema: str) -> DataFrame:
+    """Rows that ``function`` makes of each row of ``df``, as one array for each column.
+
+    For functions that make many rows of numbers; None stands for no row.
+    """
+    spark_schema: StructType = _parse_datatype_string(schema)
+    arrow_schema = to_arrow_schema(spark_schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made: list[tuple] = []
+        size = 0
+        for batch in batches:
+            for i in range(batch.num_rows):
+                arrays = function(*(column[i].as_py() for column in batch.columns))
+                if arrays is not None and len(arrays[0]):
+                    made.append(arrays)
+                    size += len(arrays[0])
+                if size > 100_000:
+                    yield from joined(made)
+                    made, size = [], 0
+        if made:
+            yield from joined(made)
+
+    def joined(made: list[tuple]) -> Iterator[pa.RecordBatch]:
+        columns = [np.concatenate(arrays) for arrays in zip(*made, strict=True)]
+        table = pa.table([pa.array(x, type=f.type) for x, f in zip(columns, arrow_schema, strict=True)], schema=arrow_schema)
+        yield from table.to_batches(max_chunksize=100_000)
+
+    return df.mapInArrow(run, spark_schema)
+
+
 def text_bytes(column: str = "text"):
     """The column's UTF-8 bytes; a null text is an empty one."""
     return F.coalesce(F.col(column).cast("string").cast("binary"), F.lit(b""))
