@@ -104,7 +104,7 @@ class Passages:
                     yield doc_id, item_id, share, len(tiles)
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, least: int = 5, coverage: float = 0.8) -> DataFrame:
+def find_passages(docs: DataFrame, benchmark: DataFrame, least: int = 5, coverage: float = 0.6) -> DataFrame:
     """``doc_id, item_id, coverage, tiles`` for each benchmark item that a document holds.
 
     A document holds an item if tiles of at least ``least`` words cover ``coverage`` of

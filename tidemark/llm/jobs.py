@@ -16,8 +16,17 @@ from tidemark.llm.repeated_passages import without_repeated_passages
 from tidemark.llm.simhash import near_duplicate_groups
 from tidemark.llm.token_counts import counter_of_model, token_counts
 from tidemark.llm.token_files import crc32_of_ids, read_token_files, write_token_files
+from tidemark.llm.url_rules import url_verdicts
 from tidemark.sources.tables import read_table
 
+# Hosts and paths whose pages are always blocked or always allowed.
+URL_RULES = [
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+]
+
 
 def tokenizer_path(name: str) -> str:
     """A tokenizer file of the folder that the environment variable TOKENIZER_DIR names."""
@@ -73,3 +82,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     rows = judged(read_table(spark, folder, "documents"), keep=["doc_id"])
     return rows.select("row.doc_id", *measures, "base_failed", "kept", "p_good")
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's url is blocked, by listed rules and by those mined from labels.
+
+    A page is labelled if the document of its id is: as bad if that is poor or toxic.
+    """
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    labels = read_table(spark, folder, "labels").select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    labelled = pages.join(labels, F.col("page_id") == F.col("doc_id")).select("url", "bad")
+    return url_verdicts(pages, URL_RULES, labelled)
