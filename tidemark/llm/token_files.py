@@ -2,13 +2,14 @@
 
 A token folder holds for each part ``k`` of the corpus, in ascending doc_id order,
 
-* ``part-k-*.ids``: the token ids as little-endian unsigned integers, one after another;
+* ``part-k-*.ids``: the token ids one after another, as little-endian unsigned integers of
+  two bytes, or of four where the vocabulary needs them;
 * ``part-k-*.offsets``: as 64-bit integers, each document's first token within the part,
   and the part's end;
 * ``part-k-*.docs``: as 64-bit integers, the documents' ids;
 
 and the table ``parts`` with one row for each part: the name of its files, its documents
-and tokens, and ``base``, the number of tokens in all parts before it.
+and tokens, the ``width`` of an id in bytes, and ``base``, the tokens in all parts before it.
 """
 
 from __future__ import annotations
@@ -35,19 +36,19 @@ from tidemark.llm.shared import map_rows, new_folder, text_bytes
 
 # Words whose ids a task's process keeps; words beyond that are encoded each time.
 KEPT_WORDS = 400_000
-ID, LONG = np.dtype("<u4"), np.dtype("<i8")
+LONG = np.dtype("<i8")
 NO_ID = np.iinfo(LONG).min
-PART = "part int, name string, documents long, tokens long"
+PART = "part int, name string, documents long, tokens long, width int"
 
 
 class Encoder(dict):
-    """Token ids of texts as little-endian unsigned 32-bit integers.
+    """Token ids of texts as the bytes that token files hold.
 
     Where a tokenizer drops white space and never joins what it separates, the ids of a
     text are those of its words in a row, and each word is encoded once. Where it also
     lower-cases and cuts words into runs of letters, single digits and runs of other
-    characters, new words are put together from such pieces: the same few pieces recur
-    with other punctuation and capitals. Probes tell whether a tokenizer is of that kind;
+    characters, new words are put together from such pieces, which go to the tokenizer's
+    model without another normalization. Probes tell whether a tokenizer is of that kind;
     others encode whole texts.
     """
 
@@ -56,22 +57,33 @@ class Encoder(dict):
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
+        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.pieces: dict[str, bytes] = {}
         # Words of these characters hold no special token, no contraction and nothing
         # that Unicode normalization joins or reorders.
-        self.plain = regex.compile(r"[\x21-\x26\x28-\x3B\x3D-\x7B\x7D\x7E\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+")
+        letters = r"\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF"
+        self.plain = regex.compile(rf"[\x21-\x26\x28-\x3B\x3D-\x7B\x7D\x7E{letters}]+")
         self.cuts = regex.compile(r"\p{L}+|\p{N}|[^\p{L}\p{N}]+")
+        plain = filter(self.plain.fullmatch, map(chr, range(256)))
+        cut = self.tokenizer.pre_tokenizer.pre_tokenize_str if self.tokenizer.pre_tokenizer else lambda c: [(c, None)]
+        self.forms = str.maketrans({c: "".join(part for part, _ in cut(c)) for c in plain})
         whole, words = self.encode(self.PROBE), self.PROBE.split()
         self.by_word = whole == b"".join(map(self.encode, words))
-        self.by_piece = self.by_word and whole == b"".join(self.encode(x) for w in words for x in self.cuts.findall(w.lower()))
+        self.by_piece = self.by_word and whole == b"".join(map(self.put_together, words))
+
+    def as_bytes(self, ids: list[int]) -> bytes:
+        return np.array(ids, dtype=self.kind).tobytes()
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=ID).tobytes()
+        return self.as_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def put_together(self, word: str) -> bytes:
+        return b"".join(map(self.piece, self.cuts.findall(word.lower())))
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
         if self.by_piece and self.plain.fullmatch(text):
-            ids = b"".join(map(self.piece, self.cuts.findall(text.lower())))
+            ids = self.put_together(text)
         else:
             ids = self.encode(text)
         if len(self) < KEPT_WORDS:
@@ -81,7 +93,7 @@ class Encoder(dict):
     def piece(self, text: str) -> bytes:
         ids = self.pieces.get(text)
         if ids is None:
-            ids = self.encode(text)
+            ids = self.as_bytes([token.id for token in self.tokenizer.model.tokenize(text.translate(self.forms))])
             if len(self.pieces) < KEPT_WORDS:
                 self.pieces[text] = ids
         return ids
@@ -110,11 +122,11 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str | None =
     """
     spark = docs.sparkSession
     folder = folder or new_folder(spark, "tokens")
-    end = np.array([end_id], dtype=ID).tobytes()
     schema = to_arrow_schema(_parse_datatype_string(PART))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, (store, base) = encoder(tokenizer_file), _file_system(folder)
+        end, width = encode.as_bytes([end_id]), encode.kind.itemsize
         doc_ids, offsets, part, file = [], [0], None, None
         for batch in batches:
             for part_id, doc_id, text in zip(*batch.columns, strict=True):
@@ -124,7 +136,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str | None =
                     file = store.open_output_stream(posixpath.join(base, f"{name}.ids"))
                 made = encode(text.as_py()) + end
                 file.write(made)
-                offsets.append(offsets[-1] + len(made) // ID.itemsize)
+                offsets.append(offsets[-1] + len(made) // width)
                 doc_ids.append(doc_id.as_py() if doc_id.is_valid else NO_ID)
         if file is None:
             return
@@ -133,7 +145,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str | None =
             file.write(np.array(offsets, dtype=LONG).tobytes())
         with store.open_output_stream(posixpath.join(base, f"{name}.docs")) as file:
             file.write(np.array(doc_ids, dtype=LONG).tobytes())
-        row = {"part": part, "name": name, "documents": len(doc_ids), "tokens": offsets[-1]}
+        row = {"part": part, "name": name, "documents": len(doc_ids), "tokens": offsets[-1], "width": width}
         yield pa.RecordBatch.from_pylist([row], schema=schema)
 
     store, base = _file_system(folder)
@@ -158,7 +170,7 @@ def read_token_files(spark: SparkSession, folder: str, of_document: Callable[[np
     names. Files are memory-mapped where they lie on a mounted disk, else read by range.
     """
 
-    def of_part(name: str, base: int) -> Iterator[tuple]:
+    def of_part(name: str, width: int, base: int) -> Iterator[tuple]:
         store, root = _file_system(folder)
         path = posixpath.join(root, name)
         with store.open_input_file(f"{path}.offsets") as file:
@@ -168,18 +180,18 @@ def read_token_files(spark: SparkSession, folder: str, of_document: Callable[[np
         local = isinstance(store, fs.LocalFileSystem)
         with pa.memory_map(f"{path}.ids") if local else store.open_input_file(f"{path}.ids") as file:
             for doc_id, first, last in zip(doc_ids, offsets, offsets[1:], strict=False):
-                file.seek(first * ID.itemsize)
-                ids = np.frombuffer(file.read_buffer((last - first) * ID.itemsize), dtype=ID)
+                file.seek(first * width)
+                ids = np.frombuffer(file.read_buffer((last - first) * width), dtype=f"<u{width}")
                 yield None if doc_id == NO_ID else doc_id, base + first, last - first, *of_document(ids)
 
     parts = spark.read.parquet(f"{folder}/parts")
-    spread = parts.repartition(max(1, parts.count()), "part").select("name", "base")
+    spread = parts.repartition(max(1, parts.count()), "part").select("name", "width", "base")
     return map_rows(spread, of_part, f"doc_id long, start long, n_tokens long, {schema}")
 
 
 def crc32_of_ids(ids: np.ndarray) -> tuple[int]:
     """Checksum of a document's ids as little-endian unsigned 32-bit integers."""
-    return (zlib.crc32(ids.tobytes()),)
+    return (zlib.crc32(ids.astype("<u4").tobytes()),)
 
 
 def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
