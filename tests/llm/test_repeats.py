@@ -6,11 +6,12 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tidemark.llm import repeated_bytes
+from tidemark.llm import repeats
 from tidemark.llm.repeated_bytes import without_repeated_bytes
 from tidemark.llm.repeated_passages import COVER, PERIOD, without_repeated_passages
 from tidemark.llm.simhash import close_pairs, near_duplicate_groups
@@ -43,8 +44,9 @@ def test_cover_has_every_difference():
     assert {(a - b) % PERIOD for a in COVER for b in COVER} == set(range(PERIOD))
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_repeated_passages_equal_brute_force(spark, seed):
+@pytest.mark.parametrize(("seed", "together"), [(1, 1000), (2, 1)])
+def test_repeated_passages_equal_brute_force(spark, seed, together, monkeypatch):
+    monkeypatch.setattr(repeats, "TOGETHER", together)
     rows = texts(seed)
     words = {doc_id: WORDS.findall(text or "") for doc_id, text, *_ in rows}
     first: dict[tuple, int] = {}
@@ -60,8 +62,9 @@ def test_repeated_passages_equal_brute_force(spark, seed):
     assert any(gone for _, gone, _ in expected.values())
 
 
-@pytest.mark.parametrize("piece", [1 << 20, 700])
-def test_repeated_bytes_equal_brute_force(spark, piece, monkeypatch):
+@pytest.mark.parametrize("together", [1000, 1])
+def test_repeated_bytes_equal_brute_force(spark, together, monkeypatch):
+    monkeypatch.setattr(repeats, "TOGETHER", together)
     rows = texts(3)
     data = {doc_id: (text or "").encode() for doc_id, text, *_ in rows}
     count: dict[bytes, int] = {}
@@ -76,19 +79,18 @@ def test_repeated_bytes_equal_brute_force(spark, piece, monkeypatch):
                 gone[i : i + 400] = b"\1" * 400
         kept = bytes(b for b, g in zip(text, gone, strict=True) if not g)
         expected[doc_id] = (len(text), sum(gone), len(re.findall(b"\1+", gone)), hashlib.sha256(kept).hexdigest())
-    if piece == 700:  # pieces end within texts
-        import numpy as np
-
-        text = np.frombuffer(max(data.values(), key=len), np.uint8)
-        monkeypatch.setattr(repeated_bytes, "PIECE", piece)
-        starts = [s for _, at, n, *_ in repeated_bytes.runs(text, 400) for a, k in zip(at, n, strict=True) for s in range(a, a + k)]
-        assert starts == list(range(len(text) - 399))
-        return
     result = without_repeated_bytes(spark.createDataFrame(rows, SCHEMA)).withColumn("sha", F.sha2("kept", 256)).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.sha) for r in result} == expected
     assert sum(gone > 0 for _, gone, *_ in expected.values()) > 5
 
 
+def test_long_texts_are_filed_in_pieces(monkeypatch):
+    numbers = np.random.default_rng(6).integers(0, 1 << 63, 5000, dtype=np.uint64)
+    monkeypatch.setattr(repeats, "PIECE", 700)
+    _, _, starts, counts = repeats.runs(numbers, 400, 64)
+    assert [s for at, n in zip(starts, counts, strict=True) for s in range(at, at + n)] == list(range(len(numbers) - 399))
+
+
 def test_rows_without_ids_and_repeated_rows(spark):
     passage = " ".join(f"p{i}" for i in range(120))
     rows = [(None, passage), (None, passage), (1, passage), (1, passage), (2, "short")]

@@ -1,18 +1,4 @@
-"""Removing long byte strings that occur more than once, by refining suffix buckets.
-
-A suffix array sorts all positions by what follows them; positions that share their next
-``length`` bytes then lie side by side. Bucket-pointer refinement gets there by first
-putting positions with the same ``gram`` first bytes into one bucket and then splitting
-buckets by the buckets of later offsets, whose results are used again. Here
-
-* only one position in some hundred goes into the first buckets: each string of
-  ``length`` bytes is filed under the one of its grams that a hash puts first, which is
-  the same gram wherever the string occurs;
-* a bucket's name is a fingerprint of its content, so that the name of a longer stretch
-  follows from those of the grams at its later offsets, without another sort;
-* buckets of one position are dropped, buckets of equal surroundings are settled as a
-  whole, and only what is left of the others is refined down to single strings.
-"""
+"""Removing long byte strings that occur more than once in a corpus."""
 
 from __future__ import annotations
 
@@ -22,49 +8,20 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.repeats import DOC, RUNS, repeated_spans, runs, stretches
 from tidemark.llm.shared import map_arrays, map_rows, stored, text_bytes
-from tidemark.llm.windows import WindowHashes, mixed
 
-GRAM = 100
-# Bytes of a text that are hashed at once; the arrays take some hundred times as much.
-PIECE = 1 << 20
-PLACE_BITS = 20
+GRAM = 64
+NO_ID = -(1 << 63)
+_numbers = np.random.default_rng(42).integers(1, 1 << 64, size=256, dtype=np.uint64)
 
-_bytes = np.random.default_rng(42).integers(1, 1 << 64, size=(2, 256), dtype=np.uint64)
 
+def as_bytes(text: bytes) -> np.ndarray:
+    return np.frombuffer(text, np.uint8)
 
-def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    """Minimum of each window of ``width`` values, from those of half as wide ones."""
-    span, least = 1, values
-    while 2 * span <= width:
-        least = np.minimum(least[:-span], least[span:])
-        span *= 2
-    rest = width - span
-    return np.minimum(least[: len(least) - rest], least[rest:]) if rest else least
 
-
-def runs(text: np.ndarray, length: int, gram: int = GRAM) -> Iterator[tuple[np.ndarray, ...]]:
-    """Runs of neighbouring strings of ``length`` bytes that are filed under the same gram.
-
-    As arrays: the gram's hash, the first string's start, the number of strings, and two
-    hashes of all the bytes that they cover. Long texts are taken in pieces; a run ends
-    with its piece.
-    """
-    for begin in range(0, len(text) - length + 1, PIECE):
-        piece = text[begin : begin + PIECE + length - 1]
-        left, right = (WindowHashes(table[piece]) for table in _bytes)
-        grams = left.all(gram)
-        order = mixed(grams) >> np.uint64(PLACE_BITS + 1) << np.uint64(PLACE_BITS + 1)
-        order |= np.arange(len(order), dtype=np.uint64)
-        chosen = sliding_minimum(order, length - gram + 1) & np.uint64((2 << PLACE_BITS) - 1)
-        first = np.flatnonzero(np.concatenate(([True], chosen[1:] != chosen[:-1])))
-        count = np.diff(np.append(first, len(chosen)))
-        ends = first + count - 1 + length
-        yield grams[chosen[first].astype(np.int64)], first + begin, count, left.of(first, ends), right.of(first, ends)
-
-
-def _longs(*arrays: np.ndarray) -> tuple[np.ndarray, ...]:
-    return tuple(a.view(np.int64) for a in arrays)
+def byte_numbers(found: np.ndarray) -> np.ndarray:
+    return _numbers[found]
 
 
 def without_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -79,71 +36,28 @@ def without_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     if length < 2 * GRAM:
         raise ValueError(f"strings must have at least {2 * GRAM} bytes")
-    doc_id, data = F.col("doc_id").cast("long"), text_bytes()
-    texts = docs.select(F.struct(doc_id.alias("id"), F.xxhash64(data).alias("hash")).alias("key"), data.alias("text"))
+    data, doc_id = text_bytes(), F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+    texts = docs.select(doc_id.alias("id"), F.hash(data).alias("mark"), data.alias("text"))
 
-    def file_runs(id_: int | None, hash_: int, text: bytes) -> tuple | None:
+    def file(id_: int, mark: int, text: bytes) -> tuple | None:
         if len(text) < length:
             return None
-        grams, starts, counts, left, right = map(np.concatenate, zip(*runs(np.frombuffer(text, np.uint8), length), strict=True))
-        known = np.full(len(starts), id_ is not None)
-        return *_longs(grams, left, right), starts, counts, np.full(len(starts), id_ or 0), known, np.full(len(starts), hash_)
-
-    columns = "gram long, left long, right long, at long, strings long, id long, known boolean, hash long"
-    filed = map_arrays(texts.select("key.id", "key.hash", "text"), file_runs, columns)
-    key = F.struct(F.when(F.col("known"), F.col("id")).alias("id"), F.col("hash").alias("hash"))
-    filed = stored(filed.select("gram", "left", "right", "at", "strings", key.alias("key")), "runs")
-
-    # Buckets of several positions, and whether they have the same surroundings.
-    buckets = filed.groupBy("gram").agg(
-        F.count("*").alias("n"), (F.min(F.struct("left", "right")) != F.max(F.struct("left", "right"))).alias("mixed")
-    )
-    crowded = stored(filed.join(buckets.where("n > 1").select("gram", "mixed"), "gram"), "crowded")
-    contents = crowded.groupBy("left", "right").agg(
-        F.count("*").alias("n"), F.max("mixed").alias("mixed"), F.min(F.struct("key", "at", "strings")).alias("one")
-    )
-    contents = stored(contents, "contents")
-    whole = crowded.join(contents.where("n > 1").select("left", "right"), ["left", "right"])
-    spans = whole.select("key", F.col("at").alias("start"), (F.col("at") + F.col("strings") - 1 + length).alias("end"))
-
-    # Where surroundings differ, one of each kind is refined to its single strings.
-    open_runs = contents.where("mixed").select("one.*", (F.col("n") == 1).alias("single"))
-    of_text = open_runs.groupBy("key").agg(F.collect_list(F.struct("at", "strings", "single")).alias("runs"))
-
-    def single_strings(id_: int | None, hash_: int, text: bytes, runs_: list[dict]) -> tuple:
-        tokens = np.frombuffer(text, np.uint8)
-        found = []
-        for run in runs_:
-            piece = tokens[run["at"] : run["at"] + run["strings"] - 1 + length]
-            left, right = (WindowHashes(table[piece]).all(length) for table in _bytes)
-            n = len(left)
-            found.append(
-                (*_longs(left, right), run["at"] + np.arange(n), np.full(n, run["single"]), np.full(n, id_ or 0), np.full(n, id_ is not None), np.full(n, hash_))
-            )
-        return tuple(map(np.concatenate, zip(*found, strict=True)))
-
-    columns = "left long, right long, at long, single boolean, id long, known boolean, hash long"
-    strings = stored(
-        map_arrays(texts.join(of_text, "key").select("key.id", "key.hash", "text", "runs"), single_strings, columns), "strings"
-    )
-    twice = strings.groupBy("left", "right").agg(F.count("*").alias("n")).where("n > 1").select("left", "right")
-    alone = strings.where("single").join(twice, ["left", "right"])
-    spans = spans.union(alone.select(key, "at", F.col("at") + length))
-    removed = spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        found = runs(byte_numbers(as_bytes(text)), length, GRAM)
+        return *found, np.full(len(found[0]), id_), np.full(len(found[0]), mark)
 
-    def cut(id_: int | None, text: bytes, spans_: list[dict] | None) -> Iterator[tuple]:
+    def cut(id_: int, text: bytes, spans: list[dict] | None) -> Iterator[tuple]:
         kept, at, n_spans = [], 0, 0
-        for start, end in sorted((s["start"], s["end"]) for s in spans_ or ()):
-            if start > at or not n_spans:
-                kept.append(text[at:start])
-                n_spans += 1
-            at = max(at, end)
-        kept.append(text[at:])
-        rest = b"".join(kept)
-        yield id_, len(text), len(text) - len(rest), n_spans, rest
-
+        for start, end in stretches(spans):
+            kept.append(text[at:start])
+            at, n_spans = end, n_spans + 1
+        rest = b"".join([*kept, text[at:]])
+        yield None if id_ == NO_ID else id_, len(text), len(text) - len(rest), n_spans, rest
+
+    filed = stored(map_arrays(texts, file, RUNS), "runs")
+    spans = repeated_spans(texts, filed, length, as_bytes, byte_numbers, later_only=False)
+    removed = spans.groupBy(*DOC).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return map_rows(
-        texts.join(removed, "key", "left").select("key.id", "text", "spans"),
+        texts.join(removed, DOC, "left").select("id", "text", "spans"),
         cut,
         "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary",
     )
