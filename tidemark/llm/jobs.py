@@ -14,6 +14,7 @@ from tidemark.llm.quality import judged
 from tidemark.llm.repeated_bytes import without_repeated_bytes
 from tidemark.llm.repeated_passages import without_repeated_passages
 from tidemark.llm.simhash import near_duplicate_groups
+from tidemark.llm.similar_lines import repeated_lines
 from tidemark.llm.token_counts import counter_of_model, token_counts
 from tidemark.llm.token_files import crc32_of_ids, read_token_files, write_token_files
 from tidemark.llm.url_rules import url_verdicts
@@ -63,6 +64,11 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     return find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
+def similar_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of each document that are equal or similar to an earlier line."""
+    return repeated_lines(read_table(spark, folder, "documents"), similarity=0.8)
+
+
 def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Place, length and checksum of each document in the corpus's token files."""
     docs = read_table(spark, folder, "documents")
