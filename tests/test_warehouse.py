@@ -99,3 +99,60 @@ def test_upsert_with_null_partition_values(spark, wh):
     assert rows(wh.read("t")) == Counter([(1, "a2", D(2024, 1, 3)), (2, "b", D(2024, 1, 2)), (3, "c", None)])
     wh.upsert_partitions("t", spark.createDataFrame([(3, "c2", D(2024, 1, 2))], SCHEMA), ["id"], "d")
     assert rows(wh.read("t")) == Counter([(1, "a2", D(2024, 1, 3)), (2, "b", D(2024, 1, 2)), (3, "c2", D(2024, 1, 2))])
+
+
+@pytest.mark.parametrize("kind", ["string", "timestamp_ntz"])
+def test_partitions_of_any_value_read_back_whole(spark, kind):
+    wh = Warehouse.scratch(spark)
+    values = ["a:b", "x y", "50%", "a/b", "it's", "k=v", "plain", None]
+    if kind != "string":
+        values = ["2024-01-01 10:30:00", "2024-01-02 00:00:00", None]
+    rows = [(i, v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "id int, part string").withColumn("part", F.col("part").cast(kind))
+    text = lambda: {(r.id, r.part) for r in wh.read("t").select("id", F.col("part").cast("string").alias("part")).collect()}
+    wh.overwrite_from("t", df.where("part is not null"), ["part"])
+    assert text() == {r for r in rows if r[1] is not None}
+    wh.overwrite_from("t", df)
+    assert text() == set(rows)
+    wh.replace_partitions("t", df.where("id = 0").withColumn("id", F.lit(99)), ["part"])
+    assert text() == {(99, values[0]), *rows[1:]}
+
+
+def test_range_of_timestamps_is_replaced(spark):
+    wh = Warehouse.scratch(spark)
+    rows = [(i, dt.datetime(2024, 1, i + 1, 12, 30)) for i in range(4)]
+    df = spark.createDataFrame(rows, "id int, ts timestamp_ntz")
+    wh.overwrite_from("t", df, ["ts"])
+    wh.replace_range("t", df.where("id = 1"), "ts", dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 3, 23))
+    assert sorted(r.id for r in wh.read("t").collect()) == [0, 1, 3]
+
+
+def test_bucketed_table_stays_readable(spark):
+    wh = Warehouse.scratch(spark)
+    wh.create_table("t", "id int, day date", ["day"], clustered_by=["id"], buckets=4)
+    df = spark.range(100).selectExpr("cast(id as int) id", "date_add(date'2024-01-01', cast(id % 3 as int)) day")
+    wh.overwrite_from("t", df)
+    wh.overwrite_from("t", df.where("id < 50"))
+    assert wh.read("t").groupBy("id").count().count() == 50
+
+
+def test_stop_while_publishing_loses_no_rows(spark, monkeypatch):
+    wh = Warehouse.scratch(spark)
+    df = spark.range(30).selectExpr("id", "cast(id % 3 as int) part")
+    wh.overwrite_from("t", df, ["part"])
+    steps = {"n": 0}
+    real = spark.sql
+
+    def failing(statement, *args, **kwargs):
+        steps["n"] += statement.startswith("ALTER TABLE")
+        if steps["n"] == 2:
+            raise RuntimeError("stopped")
+        return real(statement, *args, **kwargs)
+
+    monkeypatch.setattr(wh, "spark", type("Stopping", (), {"sql": staticmethod(failing), "__getattr__": lambda _, k: getattr(spark, k)})())
+    with pytest.raises(RuntimeError):
+        wh.overwrite_from("t", df.withColumn("id", F.col("id") + 100))
+    assert spark.table(wh.name("t")).count() == 30
+    monkeypatch.undo()
+    wh.overwrite_from("t", df.withColumn("id", F.col("id") + 100))
+    assert wh.read("t").agg(F.min("id"), F.count("*")).first() == (100, 30)

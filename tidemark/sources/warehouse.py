@@ -4,11 +4,12 @@ Tables live in a catalog database whose files sit in the cluster's shared folder
 Every write follows the same pattern, so a lost executor or a failed job never leaves
 a half-written table behind:
 
-1. the new rows are written to a *staging* table (this also cuts the lineage, so a
+1. the new rows are written to a folder of their own (this also cuts the lineage, so a
    retried task re-reads Parquet instead of recomputing a long plan);
-2. the target is changed with one catalog-level statement - a dynamic partition
-   overwrite, an append, or repointing a view at a new physical version;
-3. partitions that the change empties are dropped through the catalog.
+2. the catalog is pointed at them: each replaced partition moves to its new folder in one
+   step, or a view to a new physical version. Nothing is dropped before;
+3. partitions that the change empties are dropped, and superseded folders that this
+   object wrote are removed.
 
 Only partition lists and table names reach the Spark driver; rows never do.
 """
@@ -24,7 +25,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType, StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StructType, TimestampNTZType, TimestampType
 
 from tidemark.session import apply_runtime_defaults, shared_root
 
@@ -75,6 +76,7 @@ class Warehouse:
         self._ledger_lock = threading.Lock()
         self._parts: dict[str, list[str]] = {}
         self._locations: dict[str, str] = {}
+        self._folders: dict[tuple, str] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, prefix: str = "tidemark") -> "Warehouse":
@@ -179,7 +181,11 @@ class Warehouse:
         """Append rows without deduplication (creating the table on first use)."""
         if not self.exists(table):
             self.create_table(table, df.schema, partitioned_by)
-        df.select(*[F.col(f"`{c}`") for c in self.columns(table)]).write.insertInto(self.name(table))
+        rows = df.select(*[F.col(f"`{c}`") for c in self.columns(table)])
+        parts = self.partition_columns(table)
+        if parts:  # few files for each partition instead of one from every task
+            rows = rows.hint("rebalance", *parts)
+        rows.write.insertInto(self.name(table))
 
     def table_location(self, table: str) -> str:
         """Storage location of a table (from the catalog)."""
@@ -200,12 +206,11 @@ class Warehouse:
 
         ``df`` is written once, to a new folder inside the table's location, so it may
         read ``table`` itself. ``audit`` is called with the written rows before anything
-        is published and may raise to abort. For a partitioned table, publishing swaps
-        partitions in the catalog: the replaced partitions and those inside ``scope`` (a
+        is published and may raise to abort. For a partitioned table, publishing points
+        each written partition at its new folder; partitions inside ``scope`` (a
         predicate on partition specs; default all) that the new rows leave empty are
-        dropped, and every written partition is added at its new folder - two catalog
-        statements, no second copy of the data. An unpartitioned table is replaced whole
-        with an INSERT OVERWRITE from a staging table.
+        dropped last. A job that stops in between has lost nothing and can be run again.
+        An unpartitioned or bucketed table is replaced by an INSERT OVERWRITE.
         """
         if not self.exists(table):
             self.create_table(table, df.schema, partitioned_by)
@@ -215,37 +220,74 @@ class Warehouse:
         if not parts:
             self._overwrite_by_copy(table, rows, audit)
             return
-        schema = self.read(table).schema
-        folder = f"{self.table_location(table)}/_v{int(time.time() * 1000)}_{uuid.uuid4().hex[:8]}"
-        rows.hint("rebalance", *parts).write.partitionBy(*parts).parquet(folder)
-        written = self.spark.read.schema(schema).parquet(folder)
+        folder, staged = self.write_partitions(table, rows)
+        written = self.spark.read.schema(self.read(table).schema).parquet(folder)
         if audit is not None:
             audit(written)
-        staged = _partition_folders(written.inputFiles(), folder, parts)
+        if self._bucketed(table) or any(v is None for spec, _ in staged for v in spec.values()):
+            # bucketed files are laid out by the insert, and a NULL partition value has no
+            # literal form in partition DDL
+            self._insert_partitions(table, written, self.partitions(table), {_spec_key(spec) for spec, _ in staged}, scope)
+        else:
+            self.publish_partitions(table, staged, scope)
+
+    def write_partitions(self, table: str, rows: DataFrame) -> tuple[str, list[tuple[dict, str]]]:
+        """Write ``rows`` to a new folder of ``table`` without publishing them.
+
+        Returns the folder, and the spec and folder of each partition in it.
+        """
+        parts = self.partition_columns(table)
+        folder = f"{self.table_location(table)}/_v{int(time.time() * 1000)}_{uuid.uuid4().hex[:8]}"
+        rows.hint("rebalance", *parts).write.partitionBy(*parts).parquet(folder)
+        return folder, self._partition_folders(folder, parts)
+
+    def publish_partitions(self, table: str, staged: Sequence[tuple[dict, str]], scope: Callable[[dict], bool] | None = None) -> None:
+        """Point partitions at their written folders, then drop those of ``scope`` not among them."""
         before = self.partitions(table)
-        keep = {tuple(sorted(spec.items())) for spec, _ in staged}
-        if any(v is None for spec, _ in staged for v in spec.values()):
-            # a NULL partition value has no literal form in partition DDL: copy instead
-            self._insert_partitions(table, written, before, keep, scope)
-            return
-        existing = {tuple(sorted(s.items())) for s in before}
-        replaced = [spec for spec, _ in staged if tuple(sorted(spec.items())) in existing]
-        stale = [s for s in before if tuple(sorted(s.items())) not in keep and (scope is None or scope(s))]
-        # two catalog statements whatever the number of partitions: drop the replaced and
-        # emptied ones (their superseded folders go with them), add the new folders
-        self.drop_partitions(table, replaced + stale)
-        added = " ".join(
-            "PARTITION (" + ", ".join(f"`{k}` = {_sql_literal(v)}" for k, v in spec.items()) + f") LOCATION '{path}'"
-            for spec, path in staged
-        )
+        existing, keep = {_spec_key(spec) for spec in before}, {_spec_key(spec) for spec, _ in staged}
+        clause = lambda spec: "PARTITION (" + ", ".join(f"`{k}` = {_sql_literal(v)}" for k, v in spec.items()) + ")"
+        superseded = []
+        for spec, path in staged:
+            if _spec_key(spec) in existing:
+                self.spark.sql(f"ALTER TABLE {self.name(table)} {clause(spec)} SET LOCATION {_sql_literal(path)}")
+                superseded.append(self._folders.get((table, *_spec_key(spec))))
+            self._folders[table, *_spec_key(spec)] = path
+        added = " ".join(f"{clause(spec)} LOCATION {_sql_literal(path)}" for spec, path in staged if _spec_key(spec) not in existing)
         if added:
             self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {added}")
+        self.drop_partitions(table, [s for s in before if _spec_key(s) not in keep and (scope is None or scope(s))])
+        self.spark.catalog.refreshTable(self.name(table))
+        for path in filter(None, superseded):
+            self._path(path)[0].delete(self._path(path)[1], True)
+
+    def _bucketed(self, table: str) -> bool:
+        return any(c.isBucket for c in self.spark.catalog.listColumns(f"{self.database}.{table}"))
+
+    def _path(self, path: str):
+        """Spark's file system for a path, and the path as an object of it."""
+        jvm = self.spark.sparkContext._jvm
+        found = jvm.org.apache.hadoop.fs.Path(path)
+        return found.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), found
+
+    def _partition_folders(self, folder: str, parts: Sequence[str]) -> list[tuple[dict, str]]:
+        """(partition spec, partition folder) of every partition written under ``folder``.
+
+        Only folders are listed. Spark escapes special characters in their names once.
+        """
+        store, _ = self._path(folder)
+        _, pattern = self._path("/".join([folder, *["*=*"] * len(parts)]))
+        out = []
+        for status in store.globStatus(pattern) or ():
+            names = status.getPath().toString().split("/")[-len(parts) :]
+            pairs = (name.split("=", 1) for name in names)
+            spec = {unquote(key): None if value == HIVE_NULL_PARTITION else unquote(value) for key, value in pairs}
+            out.append((spec, "/".join([folder, *names])))
+        return out
 
     def _insert_partitions(self, table, written: DataFrame, before, keep, scope) -> None:
         # dynamic partition overwrite: replaces exactly the partitions present in ``written``
         written.write.insertInto(self.name(table), overwrite=True)
-        stale = [s for s in before if tuple(sorted(s.items())) not in keep and (scope is None or scope(s))]
-        self.drop_partitions(table, stale)
+        self.drop_partitions(table, [s for s in before if _spec_key(s) not in keep and (scope is None or scope(s))])
 
     def _overwrite_by_copy(self, table: str, rows: DataFrame, audit) -> None:
         stage = self._stage(rows)
@@ -358,7 +400,8 @@ class Warehouse:
         """
         versions = self._versions(table)
         physical = f"{table}__v{(versions[-1] + 1) if versions else 1}"
-        writer = df.write.format("parquet")
+        rows = df.hint("rebalance", *partitioned_by) if partitioned_by else df
+        writer = rows.write.format("parquet")
         if partitioned_by:
             writer = writer.partitionBy(*partitioned_by)
         writer.saveAsTable(self.name(physical))
@@ -396,7 +439,7 @@ class Warehouse:
         src = self.read(source)
         parts = self.partition_columns(source) if "." not in source else []
         if with_data:
-            writer = src.write.format("parquet")
+            writer = (src.hint("rebalance", *parts) if parts else src).write.format("parquet")
             if parts:
                 writer = writer.partitionBy(*parts)
             writer.saveAsTable(self.name(target))
@@ -456,20 +499,8 @@ class Warehouse:
         return self.read("_intervals")
 
 
-def _partition_folders(files: Sequence[str], folder: str, parts: Sequence[str]) -> list[tuple[dict, str]]:
-    """(partition spec, partition folder) for every partition written under ``folder``."""
-    marker = "/" + folder.rstrip("/").rsplit("/", 1)[-1] + "/"
-    out: dict[tuple, tuple[dict, str]] = {}
-    for f in files:
-        head, _, rest = f.partition(marker)
-        segments = rest.split("/")[: len(parts)]
-        spec = {}
-        for seg in segments:
-            key, _, value = seg.partition("=")
-            value = unquote(value)
-            spec[unquote(key)] = None if value == HIVE_NULL_PARTITION else value
-        out[tuple(sorted(spec.items()))] = (spec, head + marker + "/".join(segments))
-    return list(out.values())
+def _spec_key(spec: dict) -> tuple:
+    return tuple(sorted(spec.items()))
 
 
 def _partition_bound(value, dtype):
@@ -480,6 +511,12 @@ def _partition_bound(value, dtype):
         if isinstance(value, dt.date):
             return value
         return dt.date.fromisoformat(str(value))
+    if isinstance(dtype, (TimestampType, TimestampNTZType)):
+        if isinstance(value, dt.datetime):
+            return value
+        if isinstance(value, dt.date):
+            return dt.datetime.combine(value, dt.time())
+        return dt.datetime.fromisoformat(str(value))
     if isinstance(dtype, (IntegerType, LongType)):
         return int(value)
     return str(value)
