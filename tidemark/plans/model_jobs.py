@@ -21,6 +21,7 @@ from tidemark.operators.incremental import self_referencing_totals
 from tidemark.operators.intervals import DAY_MS
 from tidemark.plans import restaurant as R
 from tidemark.plans.history_jobs import by_time_history
+from tidemark.sources.merged import MergedTable
 from tidemark.sources.tables import Sources
 from tidemark.sources.warehouse import Warehouse, date_batches, date_to_epoch_ms
 
@@ -49,8 +50,13 @@ def stage_sources(wh: Warehouse, src: Sources, orders: DataFrame | None = None)
 
 def cluster_by_day(df: DataFrame, column: str = "event_date") -> DataFrame:
     """Lay rows out by day: range-partitioned and sorted, so each file covers a span of
-    days and a date-range filter skips the other files' row groups by their statistics."""
-    return df.repartitionByRange(column).sortWithinPartitions(column)
+    days and a date-range filter skips the other files' row groups by their statistics.
+
+    The other columns' hash is part of the range, so a day with very many rows, or the
+    rows without a day, are spread over several tasks.
+    """
+    spread = F.xxhash64(*df.columns)
+    return df.repartitionByRange(F.col(column), spread).sortWithinPartitions(column)
 
 
 def load_in_batches(
@@ -247,27 +253,35 @@ def order_versions(dine_orders: DataFrame) -> DataFrame:
     return d.withColumn("next_loaded_at", F.lead("loaded_at").over(w))
 
 
-def visible_orders_latest(versions: DataFrame, run_time: dt.datetime, start: dt.date, end: dt.date) -> DataFrame:
-    """Latest delivery per order among rows loaded before ``run_time``, dated in range.
+def visible_orders_latest(versions: DataFrame, first_run: dt.date, last_run: dt.date, lookback_days: int) -> DataFrame:
+    """What each daily run sees of the orders of its own and its lookback days.
 
-    Read from the delivery versions with one filter: the date range prunes by the
-    day clustering, and the load-time bounds pick each id's latest visible row.
+    Run R happens at R + 1 day 00:00. A delivery is in its result if it was loaded before
+    then and the order's next one was not. A delivery is in at most ``lookback_days`` + 1
+    runs; the column ``run`` names them.
     """
-    t = F.lit(run_time)
-    return versions.filter(
-        F.col("event_date").between(F.lit(start), F.lit(end))
-        & (F.col("loaded_at") < t)
-        & (F.col("next_loaded_at").isNull() | (F.col("next_loaded_at") >= t))
-    ).drop("next_loaded_at")
-
-
-def late_row_lookback(spark: SparkSession, sf_dir: str, lookback_days: int = 2) -> DataFrame:
+    runs = F.sequence(
+        F.greatest("event_date", F.lit(first_run)), F.least(F.date_add("event_date", lookback_days), F.lit(last_run))
+    )
+    dated = versions.filter(F.col("event_date").between(F.lit(first_run - dt.timedelta(days=lookback_days)), F.lit(last_run)))
+    time = F.date_add("run", 1).cast("timestamp_ntz")
+    seen = (F.col("loaded_at") < time) & (F.col("next_loaded_at").isNull() | (F.col("next_loaded_at") >= time))
+    return dated.withColumn("run", F.explode(runs)).filter(seen).drop("next_loaded_at")
+
+
+def late_row_lookback(
+    spark: SparkSession,
+    sf_dir: str,
+    lookback_days: int = 2,
+    last_day: dt.date = R.CALENDAR_END,
+    runs_at_once: int = 61,
+) -> DataFrame:
     """Daily revenue runs that also recompute the previous two days for late orders.
 
-    Run R happens at R + 1 day 00:00 and sees only orders loaded before then; it
-    replaces days R-2..R and records them. Orders arriving later than that are missed,
-    by design. Deliveries are staged once with the load time of their successor, so
-    a run reads only its three days of orders.
+    Run R sees only orders loaded before R + 1 day 00:00; it replaces days R-2..R and
+    records them. Orders arriving later than that are missed, by design. What a run
+    writes doesn't depend on the table, so the rows of ``runs_at_once`` runs are computed
+    and written by one Spark job, each run's for itself, and published run by run.
     """
     src = Sources(spark, sf_dir)
     wh = Warehouse.scratch(spark)
@@ -276,14 +290,20 @@ def late_row_lookback(spark: SparkSession, sf_dir: str, lookback_days: int = 2)
     wh.replace_versioned("stg_order_versions", cluster_by_day(order_versions(src.dine_orders)))
     lines, prices, versions = wh.read("stg_lines"), wh.read("stg_prices"), wh.read("stg_order_versions")
     table = "customer_revenue_by_day"
-    day = R.CALENDAR_START
-    while day <= R.CALENDAR_END:
-        run_time = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
-        s = max(R.CALENDAR_START, day - dt.timedelta(days=lookback_days))
-        orders = visible_orders_latest(versions, run_time, s, day)
-        wh.replace_range(table, R.customer_revenue_by_day(orders, lines, prices, s, day), "event_date", s, day)
-        wh.record_interval(table, date_to_epoch_ms(s), date_to_epoch_ms(day) + DAY_MS)
-        day += dt.timedelta(days=1)
+    wh.create_table(table, "customer_id bigint, revenue double, event_date date", ["event_date"])
+    back = dt.timedelta(days=lookback_days)
+    for first, last in date_batches(R.CALENDAR_START, last_day, runs_at_once):
+        orders = visible_orders_latest(versions, first, last, lookback_days).withColumn("of", F.struct("run", "customer_id"))
+        start = max(R.CALENDAR_START, first - back)
+        revenue = R.revenue_by_day(orders, lines, prices, "of", start, last).select("of.*", "revenue", "event_date")
+        _, staged = wh.write_partitions(table, revenue, by=["run", "event_date"])
+        ranges = []
+        for day in (first + dt.timedelta(days=i) for i in range((last - first).days + 1)):
+            written = [({"event_date": spec["event_date"]}, path) for spec, path in staged if spec["run"] == day.isoformat()]
+            replaced = {(day - dt.timedelta(days=i)).isoformat() for i in range(lookback_days + 1)}
+            wh.publish_partitions(table, written, scope=lambda spec, replaced=replaced: spec["event_date"] in replaced)
+            ranges.append((date_to_epoch_ms(max(R.CALENDAR_START, day - back)), date_to_epoch_ms(day) + DAY_MS))
+        wh.record_intervals(table, ranges)
     return _revenue_columns(wh.read(table), "customer_id")
 
 
@@ -485,28 +505,22 @@ def status_count_blueprint(spark: SparkSession, sf_dir: str, statuses=("active",
     return out
 
 
-def order_upsert_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
+def order_upsert_by_key(spark: SparkSession, sf_dir: str, batches: int | None = None, fold_every: int = 40) -> DataFrame:
     """One current row per order, merging each arrival day's batch on the order id.
 
-    Within a batch an id keeps its latest delivery; a matching stored row is replaced
-    whole. The arrival batches are cut once (latest delivery per id and arrival day,
-    clustered by arrival day), so each merge reads only its own day. The target is
-    partitioned by business day and each merge rewrites only the days the batch
-    touches. The result is each id's row with the greatest loaded_at.
+    Within a batch an id keeps its latest delivery. All batches are cut and written at
+    once, and then published one by one in the order of their days. After each of them
+    the table reads as one row per id, the one with the greatest loaded_at; every
+    ``fold_every`` batches they are folded into the stored rows. ``batches`` stops early.
     """
-    src = Sources(spark, sf_dir)
-    wh = Warehouse.scratch(spark)
-    cols = list(src.dine_orders.columns)
-    arrivals = latest_by(src.dine_orders.withColumn("arrival_day", F.to_date("loaded_at")), ["id", "arrival_day"], ["loaded_at"])
-    wh.replace_versioned("stg_order_arrivals", cluster_by_day(arrivals, "arrival_day"))
-    arrivals = wh.read("stg_order_arrivals")
-    days = [r[0] for r in arrivals.select("arrival_day").distinct().orderBy("arrival_day").collect()]
-    table = "orders_current"
-    wh.create_table(table, src.dine_orders.schema, ["event_date"])
-    for day in days:
-        batch = arrivals.filter(F.col("arrival_day") == F.lit(day)).select(*cols)
-        wh.upsert_partitions(table, batch, ["id"], "event_date")
-    return wh.read(table).select(*cols)
+    orders = Sources(spark, sf_dir).dine_orders
+    arrivals = latest_by(orders.withColumn("arrival_day", F.to_date("loaded_at")), ["id", "arrival_day"], ["loaded_at"])
+    table = MergedTable(Warehouse.scratch(spark), "orders_current", arrivals.schema, ["id"], "loaded_at", "arrival_day")
+    for i, batch in enumerate(table.write(arrivals)[:batches], start=1):
+        table.publish([batch])
+        if i % fold_every == 0:
+            table.fold()
+    return table.read().select(*orders.columns)
 
 
 def customer_revenue_lifetime_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:

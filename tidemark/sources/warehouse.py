@@ -231,12 +231,15 @@ class Warehouse:
         else:
             self.publish_partitions(table, staged, scope)
 
-    def write_partitions(self, table: str, rows: DataFrame) -> tuple[str, list[tuple[dict, str]]]:
+    def write_partitions(
+        self, table: str, rows: DataFrame, by: Sequence[str] | None = None
+    ) -> tuple[str, list[tuple[dict, str]]]:
         """Write ``rows`` to a new folder of ``table`` without publishing them.
 
-        Returns the folder, and the spec and folder of each partition in it.
+        Returns the folder, and the spec and folder of each partition in it. Rows are
+        divided ``by`` the table's partition columns, or by further ones before them.
         """
-        parts = self.partition_columns(table)
+        parts = list(by or self.partition_columns(table))
         folder = f"{self.table_location(table)}/_v{int(time.time() * 1000)}_{uuid.uuid4().hex[:8]}"
         rows.hint("rebalance", *parts).write.partitionBy(*parts).parquet(folder)
         return folder, self._partition_folders(folder, parts)
@@ -482,16 +485,25 @@ class Warehouse:
         self, model: str, start_ms: int, end_ms: int, removed: bool = False, version: str = "1"
     ) -> None:
         """Append one processed (or, with ``removed``, restated) range to the ledger."""
-        values = ", ".join(
-            _sql_literal(v)
-            for v in (str(uuid.uuid4()), self._now_ms(), model, version, int(start_ms), int(end_ms), False, removed)
+        self.record_intervals(model, [(start_ms, end_ms)], removed, version)
+
+    def record_intervals(
+        self, model: str, ranges: Sequence[tuple[int, int]], removed: bool = False, version: str = "1"
+    ) -> None:
+        """Append a record for each of several ranges, in their order."""
+        rows = ", ".join(
+            "(" + ", ".join(
+                _sql_literal(v)
+                for v in (str(uuid.uuid4()), self._now_ms(), model, version, int(start), int(end), False, removed)
+            ) + ")"
+            for start, end in ranges
         )
         # appends to one unpartitioned table share the committer's temporary folder,
         # so concurrent batches record their intervals one at a time
         with self._ledger_lock:
             if not self.exists("_intervals"):
                 self.create_table("_intervals", LEDGER_SCHEMA)
-            self.spark.sql(f"INSERT INTO {self.name('_intervals')} VALUES ({values})")
+            self.spark.sql(f"INSERT INTO {self.name('_intervals')} VALUES {rows}")
 
     def ledger(self) -> DataFrame:
         if not self.exists("_intervals"):
