@@ -176,3 +176,20 @@ def test_pivot_absent_values_are_zero(spark):
     df = spark.createDataFrame([("d1", 1), ("d1", 1), ("d2", 2)], "d string, item int")
     got = rows(df.groupBy("d").agg(*M.pivot_columns("item", [1, 2, 3], prefix="item_")))
     assert got == Counter([("d1", 2, 0, 0), ("d2", 0, 1, 0)])
+
+
+def test_patterns_end_with_the_text(spark):
+    df = spark.createDataFrame([("http://a.b/c\n", "a@b.cd\n", "123e4567-e89b-12d3-a456-426614174000\n")], "url string, email string, uuid string")
+    assert A.valid_url(df, "url").count() == A.valid_email(df, "email").count() == A.valid_uuid(df, "uuid").count() == 1
+
+
+def test_chi_square_of_billions_of_rows(spark, monkeypatch):
+    cells = spark.createDataFrame([("x", "p"), ("x", "q"), ("y", "p"), ("y", "q")], "a string, b string")
+    monkeypatch.setattr(F, "count", lambda _: F.sum(F.lit(3 * 10**9)))  # each row stands for so many
+    assert A.chi_square(cells, "a", "b", 1.0, dependent=False).count() == 0
+
+
+def test_repeats_of_a_hot_value_are_expanded_in_ranges(spark, monkeypatch):
+    monkeypatch.setattr(A, "RANKS_PER_ROW", 3)
+    df = spark.createDataFrame([(v,) for v in [1] * 8 + [2, 2, 3, None, None]], "v int")
+    assert sorted(r[0] for r in A.unique_values(df, ["v"]).collect()) == [2, 2, 2, 3, 4, 5, 6, 7, 8]

@@ -79,3 +79,22 @@ def test_request_windows_are_batch_independent(spark, small):
     _split_by_arrival(os.path.join(small, "request_log.parquet"), live, "received_at", 7)
     many = S.stream_request_windows(spark, root, max_files_per_trigger=1)
     assert Counter(tuple(r) for r in one.collect()) == Counter(tuple(r) for r in many.collect())
+
+
+def test_tables_given_as_uris_and_new_checkpoints(spark, small):
+    root = tempfile.mkdtemp(prefix="tidemark-stream-")
+    for table, order in (("dine_orders", "loaded_at"), ("request_log", "received_at")):
+        live = os.path.join(root, f"{table}.parquet")
+        os.makedirs(live)
+        _split_by_arrival(os.path.join(small, f"{table}.parquet"), live, order, 2)
+        os.rename(os.path.join(live, "part-001.parquet"), os.path.join(root, f"{table}-later"))
+    whole = {
+        "dine_orders": Counter(tuple(r) for r in S.stream_order_upsert(spark, small).collect()),
+        "request_log": Counter(tuple(r) for r in S.stream_request_windows(spark, small).collect()),
+    }
+    for table, job in (("dine_orders", S.stream_order_upsert), ("request_log", S.stream_request_windows)):
+        wh = Warehouse.scratch(spark, prefix="tidemark_stream")
+        assert 0 < job(spark, f"file://{root}", wh=wh).count() < sum(whole[table].values())
+        os.rename(os.path.join(root, f"{table}-later"), os.path.join(root, f"{table}.parquet", "part-001.parquet"))
+        os.rename(wh.location.removeprefix("file:") + "/_checkpoints", os.path.join(root, f"{table}-old-checkpoints"))
+        assert Counter(tuple(r) for r in job(spark, f"file://{root}", wh=wh).collect()) == whole[table]

@@ -207,19 +207,6 @@ def date_spine(spark: SparkSession, datepart: str, start: dt.date | str, end: dt
     )
 
 
-def each(items: Iterable, fn: Callable) -> list:
-    """Map ``fn`` over items (e.g. column names to Columns)."""
-    return [fn(i) for i in items]
-
-
-def filter_items(items: Iterable, fn: Callable[..., bool]) -> list:
-    return [i for i in items if fn(i)]
-
-
-def reduce_items(items: Iterable, fn: Callable):
-    return _reduce(fn, list(items))
-
-
 def all_of(*predicates: Column | None) -> Column:
     """AND of the given predicates, skipping absent ones; true when none are given."""
     ps = [p for p in predicates if p is not None]

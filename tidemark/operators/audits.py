@@ -29,15 +29,15 @@ HTTP_METHODS = ("GET", "POST", "PUT", "DELETE", "PATCH", "HEAD", "OPTIONS", "TRA
 
 # Version 1-5 UUID (lower-cased before matching): 8-4-4-4-12 hex digits, the version
 # digit 1-5 and the variant digit 8, 9, a or b.
-UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[1-5][0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$"
+UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[1-5][0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}\z"
 
 # Absolute http, https or ftp URL: scheme, '://', a first character that is not white
 # space, '/', '$', '.', '?' or '#', then at least one more non-blank character.
-URL_PATTERN = r"^(https?|ftp)://[^\s/$.?#].[^\s]*$"
+URL_PATTERN = r"^(https?|ftp)://[^\s/$.?#].[^\s]*\z"
 
 # local@host.tld: letters, digits, '_', '.', '+', '-'; '@'; letters, digits, '-';
 # '.'; then letters, digits, '-' or '.'.
-EMAIL_PATTERN = r"^[a-zA-Z0-9_.+-]+@[a-zA-Z0-9-]+\.[a-zA-Z0-9-.]+$"
+EMAIL_PATTERN = r"^[a-zA-Z0-9_.+-]+@[a-zA-Z0-9-]+\.[a-zA-Z0-9-.]+\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -167,6 +167,22 @@ def string_length_equal(df: DataFrame, column: str, v: int, condition=None) -> D
 
 
 # ---------------------------------------------------------------- grouping audits
+# Ranks of a repeated value that one row expands to.
+RANKS_PER_ROW = 10_000
+
+
+def _repeats(counts: DataFrame) -> DataFrame:
+    """A row with ``__rank`` for each repeat of a value that occurs ``__n`` times.
+
+    Counts are cut into short ranges, which are dealt to all tasks before they are
+    expanded, so the repeats of one value are neither one array nor one task's rows.
+    """
+    last = F.floor((F.col("__n") - 2) / RANKS_PER_ROW)
+    ranges = counts.withColumn("__range", F.explode(F.sequence(F.lit(0).cast("bigint"), last))).hint("rebalance")
+    first = F.col("__range") * RANKS_PER_ROW + 2
+    return ranges.withColumn("__rank", F.explode(F.sequence(first, F.least("__n", first + (RANKS_PER_ROW - 1)))))
+
+
 def unique_values(df: DataFrame, columns: Sequence[str], condition=None) -> DataFrame:
     """Ranks beyond the first within each group of equal values (NULLs form one group).
 
@@ -179,9 +195,7 @@ def unique_values(df: DataFrame, columns: Sequence[str], condition=None) -> Data
     if len(columns) == 1:
         c = columns[0]
         counts = src.groupBy(c).agg(F.count(F.lit(1)).alias("__n")).filter("__n > 1")
-        return counts.select(
-            F.explode(F.sequence(F.lit(2), F.col("__n").cast("int"))).alias(f"rank_{c}")
-        )
+        return _repeats(counts).select(F.col("__rank").alias(f"rank_{c}"))
     ranked = src.select(
         *[F.row_number().over(Window.partitionBy(c).orderBy(F.lit(1))).alias(f"rank_{c}") for c in columns]
     )
@@ -209,9 +223,7 @@ def sequential_values(df: DataFrame, column: str, interval=1, condition=None) ->
     gaps = withprev.filter(
         F.col("prv").isNotNull() & (F.col(column) != F.col("prv") + step)
     ).select(column, "prv")
-    repeats = withprev.filter("__n > 1").select(
-        column, F.explode(F.sequence(F.lit(2), F.col("__n").cast("int"))).alias("__r")
-    )
+    repeats = _repeats(withprev.filter("__n > 1"))
     repeats = repeats.filter(F.col(column) != F.col(column) + step).select(column, F.col(column).alias("prv"))
     return gaps.unionByName(repeats)
 
@@ -347,7 +359,7 @@ def chi_square(df: DataFrame, column_a: str | Column, column_b: str | Column, cr
     grand = cells.agg(F.sum("o")).scalar()
     na = rows.agg(F.count(F.lit(1))).scalar()
     nb = cols.agg(F.count(F.lit(1))).scalar()
-    e = F.col("ra") * F.col("cb") / grand
+    e = F.col("ra").cast("double") * F.col("cb") / grand
     stat = (
         cells.join(rows, "a").join(cols, "b")
         .agg(F.sum(F.pow(F.col("o") - e, 2) / e).alias("chi_square"))
@@ -424,17 +436,3 @@ def enforce(report: DataFrame) -> list[tuple[str, bool, int]]:
     if failed:
         raise BlockingAuditError(failed)
     return rows
-
-
-@dataclass
-class AuditSuite:
-    """Named audits to attach to a model; ``run`` returns the fused report."""
-
-    audits: list[Audit] = field(default_factory=list)
-
-    def add(self, audit: Audit) -> "AuditSuite":
-        self.audits.append(audit)
-        return self
-
-    def run(self, df: DataFrame) -> DataFrame:
-        return audit_report(df, self.audits)

@@ -51,14 +51,6 @@ class Source:
         return self.dimensions.get(name, F.col(name))
 
 
-def dimension_join(fact: DataFrame, *joins: tuple[DataFrame, Sequence[str] | Column]) -> DataFrame:
-    """Left-join dimension tables along their grain (each join keeps every fact row).
-
-    Each dimension must be unique on its join key, so the fact's grain is preserved.
-    """
-    return reduce(lambda acc, j: acc.join(j[0], j[1], "left"), joins, fact)
-
-
 def metric_query(
     sources: dict[str, Source],
     metrics: Sequence[Metric | Derived],
@@ -112,14 +104,3 @@ def metric_query(
 def _single_row_join(a: DataFrame, b: DataFrame) -> DataFrame:
     """Combine two one-row aggregates side by side without a cross join."""
     return a.withColumn("__one", F.lit(1)).join(b.withColumn("__one", F.lit(1)), "__one").drop("__one")
-
-
-def metric_simple(df: DataFrame, group_by: Sequence[str | Column], metrics: dict[str, Column], where: Column | None = None) -> DataFrame:
-    """Aggregate metrics on one table, grouped by dimensions."""
-    src = df.filter(where) if where is not None else df
-    return src.groupBy(*group_by).agg(*[agg.alias(name) for name, agg in metrics.items()])
-
-
-def metric_derived(df: DataFrame, formulas: dict[str, Column]) -> DataFrame:
-    """Add formulas over already aggregated metrics."""
-    return df.withColumns(formulas)

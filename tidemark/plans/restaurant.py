@@ -101,12 +101,6 @@ def waiter_revenue_by_day(orders, lines, prices, start=CALENDAR_START, end=CALEN
     return revenue_by_day(orders, lines, prices, "waiter_id", start, end)
 
 
-def customer_day_revenue(orders, lines, prices, day) -> DataFrame:
-    """That day's revenue per customer (NULL customers ignored, NULL values as 0)."""
-    rev = revenue_by_day(orders.filter(F.col("customer_id").isNotNull()), lines, prices, "customer_id", day, day)
-    return rev.select("customer_id", F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
-
-
 def lifetime_revenue_backfill(orders, lines, prices, start=CALENDAR_START, end=CALENDAR_END) -> DataFrame:
     """Lifetime revenue per customer and day in one pass (the result of the daily loads).
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators.intervals import HOUR_MS
@@ -11,6 +9,13 @@ from tidemark.sources.warehouse import Warehouse
 from tidemark.streaming.maintain import late_window_result, late_window_stream, upsert_stream, with_window_bounds
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, as Spark's own file system for it sees it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = found.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return store.getFileStatus(found).isDirectory()
+
+
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` in ``folder`` (``<name>.parquet``, or a
     folder of that name holding files in arrival order)."""
@@ -19,7 +24,7 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    if _is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 

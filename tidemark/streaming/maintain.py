@@ -9,6 +9,7 @@ checkpoint after a failure never loses or double-applies a batch.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import Future
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,15 +38,10 @@ def upsert_stream(
     A stored row newer than a batch row is never replaced, so replaying a batch after
     a restart changes nothing. Returns the finished (or running) streaming query.
     """
-    applied = _applied_batches(wh, table)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in applied:
-            return
         target = wh.read(table) if wh.exists(table) else None
         wh.replace_versioned(table, upsert_latest(target, batch, unique_key, order), keep_versions=2)
-        wh.record_interval(f"{table}#stream", batch_id, batch_id + 1)
-        applied.add(batch_id)
 
     writer = stream.writeStream.foreachBatch(apply).option(
         "checkpointLocation", checkpoint or checkpoint_location(wh, table)
@@ -54,11 +50,6 @@ def upsert_stream(
     return writer.start()
 
 
-def _applied_batches(wh: Warehouse, table: str) -> set[int]:
-    rows = wh.ledger().filter(F.col("name") == f"{table}#stream").select("start_ts").collect()
-    return {int(r[0]) for r in rows}
-
-
 def windowed_counts(stream: DataFrame, ts: str, window: str, lateness: str, aggs: Sequence[Column]) -> DataFrame:
     """Tumbling event-time windows with Spark's watermark: late rows beyond ``lateness``
     are dropped and each window is emitted once when the watermark passes its end."""
@@ -73,9 +64,9 @@ def windowed_counts(stream: DataFrame, ts: str, window: str, lateness: str, aggs
 
 _STATE_SCHEMA = (
     "kind string, window_start_ms bigint, n_requests bigint, n_errors bigint, "
-    "request_id string, max_ts_ms bigint, last_batch bigint"
+    "request_id string, max_ts_ms bigint, last_batch bigint, query_id string"
 )
-_OUT_SCHEMA = "window_start_ms bigint, n_requests bigint, n_errors bigint, batch_id bigint"
+_OUT_SCHEMA = "window_start_ms bigint, n_requests bigint, n_errors bigint, batch string"
 
 
 def late_window_stream(
@@ -99,22 +90,27 @@ def late_window_stream(
     no single task sees the whole batch. The state (open windows, their request ids,
     the greatest event time and the last applied batch id) is one table version,
     swapped atomically after the batch's closed windows are written to the output
-    partition of that batch id; a replayed batch rewrites the same partition and a
-    batch already in the state is skipped.
+    partition of that batch; a replayed batch rewrites the same partition and a batch
+    already in the state is skipped. Batches are told apart by the query's id, which its
+    checkpoint keeps: with a new checkpoint their numbers start again, and rows that were
+    counted before are repeats or late.
     """
     state_t, out_t = f"_{name}_state", name
     if not wh.exists(out_t):
-        wh.create_table(out_t, _OUT_SCHEMA, partitioned_by=["batch_id"])
+        wh.create_table(out_t, _OUT_SCHEMA, partitioned_by=["batch"])
 
     def state() -> DataFrame:
         if wh.exists(state_t):
             return wh.read(state_t)
         return wh.spark.createDataFrame([], _STATE_SCHEMA)
 
+    query: Future = Future()
+
     def apply(batch: DataFrame, batch_id: int) -> None:
+        query_id = query.result().id
         st = state()
-        last = st.filter(F.col("kind") == "max").select("last_batch", "max_ts_ms").first()
-        if last is not None and last["last_batch"] is not None and last["last_batch"] >= batch_id:
+        last = st.filter(F.col("kind") == "max").select("last_batch", "max_ts_ms", "query_id").first()
+        if last is not None and last["query_id"] == query_id and last["last_batch"] >= batch_id:
             return
         prev_max = last["max_ts_ms"] if last is not None else None
         seen = st.filter(F.col("kind") == "seen").select("request_id")
@@ -155,7 +151,7 @@ def late_window_stream(
         closed = counts.filter(closed_at)
         still_open = counts.filter(~closed_at)
         # 1. closed windows to this batch's output partition (idempotent on replay)
-        closed.select("window_start_ms", "n_requests", "n_errors", F.lit(batch_id).cast("bigint").alias("batch_id")).write.insertInto(
+        closed.select("window_start_ms", "n_requests", "n_errors", F.lit(f"{query_id}-{batch_id}").alias("batch")).write.insertInto(
             wh.name(out_t), overwrite=True
         )
         # 2. the new state, swapped in one step
@@ -167,18 +163,18 @@ def late_window_stream(
         new_state = (
             still_open.select(
                 F.lit("count").alias("kind"), "window_start_ms", "n_requests", "n_errors",
-                null("string").alias("request_id"), null("bigint").alias("max_ts_ms"), null("bigint").alias("last_batch"),
+                null("string").alias("request_id"), null("bigint").alias("max_ts_ms"), null("bigint").alias("last_batch"), null("string").alias("query_id"),
             )
             .unionByName(
                 open_ids.select(
                     F.lit("seen").alias("kind"), "window_start_ms", null("bigint").alias("n_requests"),
                     null("bigint").alias("n_errors"), "request_id", null("bigint").alias("max_ts_ms"),
-                    null("bigint").alias("last_batch"),
+                    null("bigint").alias("last_batch"), null("string").alias("query_id"),
                 )
             )
             .unionByName(
                 wh.spark.createDataFrame(
-                    [("max", None, None, None, None, new_max, batch_id)], _STATE_SCHEMA
+                    [("max", None, None, None, None, new_max, batch_id, query_id)], _STATE_SCHEMA
                 )
             )
         )
@@ -188,7 +184,8 @@ def late_window_stream(
         "checkpointLocation", checkpoint or checkpoint_location(wh, name)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    query.set_result(writer.start())
+    return query.result()
 
 
 def null(data_type: str) -> Column:
