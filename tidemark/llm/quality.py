@@ -16,19 +16,15 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 3
 
 
-def _share(part: str, whole: str) -> Column:
-    return F.col(part) / F.greatest(F.col(whole), F.lit(1))
-
-
 # For each rule what it measures, up to where it votes to keep, and from where to reject.
 # In between it abstains, and so it does where the measure is null.
-RULES: dict[str, tuple[Column, float, float]] = {
-    "symbols": (_share("n_symbols", "n_words"), 0.05, 0.1),
-    "capitals": (F.when(F.col("n_letters") >= 50, _share("n_capitals", "n_letters")), 0.15, 0.4),
-    "other_characters": (1 - _share("n_letters", "word_chars"), 0.08, 0.1),
-    "word_length": (F.abs(_share("word_chars", "n_words") - 6.5), 2.5, 3.5),
-    "repeated_words": (_share("n_repeat_words", "n_words"), 0.1, 0.3),
-    "repeated_lines": (F.when(F.col("n_lines") >= 4, _share("n_dup_lines", "n_lines")), 0.1, 0.3),
+RULES: dict[str, tuple[str, float, float]] = {
+    "symbols": ("n_symbols / n_words", 0.05, 0.1),
+    "capitals": ("if(n_letters >= 50, n_capitals / n_letters, null)", 0.15, 0.4),
+    "other_characters": ("1 - n_letters / word_chars", 0.08, 0.1),
+    "word_length": ("abs(word_chars / n_words - 6.5)", 2.5, 3.5),
+    "repeated_words": ("n_repeat_words / n_words", 0.1, 0.3),
+    "repeated_lines": ("if(n_lines >= 4, n_dup_lines / n_lines, null)", 0.1, 0.3),
 }
 
 
@@ -79,11 +75,10 @@ def with_measures(docs: DataFrame, keep: Sequence[str] = ("*",)) -> DataFrame:
     return placed.select("row", *longs, repeated.cast("long").alias("n_repeat_words"))
 
 
-def votes() -> dict[str, Column]:
+def votes() -> list[Column]:
     """Each rule's vote on a row of ``with_measures``: 1 keep, -1 reject, 0 abstain."""
-    return {
-        name: F.when(value <= keep, 1).when(value >= reject, -1).otherwise(0) for name, (value, keep, reject) in RULES.items()
-    }
+    measured = [(F.when(F.col("n_words") > 0, F.expr(measure)), keep, reject) for measure, keep, reject in RULES.values()]
+    return [F.when(value <= keep, 1).when(value >= reject, -1).otherwise(0) for value, keep, reject in measured]
 
 
 def learn_accuracies(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50) -> tuple[float, list[tuple[float, float]]]:
@@ -135,7 +130,7 @@ def judged(docs: DataFrame, keep: Sequence[str] = ("*",)) -> DataFrame:
     An empty table gives no rows. Measures and ``row`` are written to the shared folder.
     """
     measured = with_measures(docs, keep)
-    marked = stored(measured.withColumn("votes", F.array(*votes().values())), "judged")
+    marked = stored(measured.withColumn("votes", F.array(*votes())), "judged")
     patterns = [(tuple(row.votes), row["count"]) for row in marked.groupBy("votes").count().collect()]
     share, right = learn_accuracies(sorted(patterns))
     log_odds = F.lit(log(share / (1 - share)))

@@ -28,8 +28,10 @@ from tidemark.llm.windows import WindowHashes, mixed
 # Tokens of a text that are filed at once; long texts are taken in pieces.
 PIECE = 1 << 20
 PLACE_BITS = 21
-# Buckets of up to so many different surroundings are refined in one place.
-TOGETHER = 1000
+# Buckets of up to so many different surroundings are refined in one place, which takes
+# about 100 MB at most; the strings of larger ones are grouped as rows, each of which
+# moves more bytes than its share of a text.
+TOGETHER = 10_000
 RUNS = "gram long, name long, at long, strings long, id long, mark int"
 DOC = ["id", "mark"]
 
