@@ -16,6 +16,7 @@ from tidemark.plans import (
     macro_jobs,
     metric_jobs,
     model_jobs,
+    restatement_jobs,
     table_jobs,
 )
 from tidemark.streaming import jobs as stream_jobs
@@ -113,6 +114,10 @@ JOBS = {
     "waiter_as_customer_by_day": model_jobs.waiter_as_customer_by_day,
     "late_row_lookback": model_jobs.late_row_lookback,
     "order_upsert_by_key": model_jobs.order_upsert_by_key,
+    "late_order_report": restatement_jobs.late_order_report,
+    "restate_downstream_revenue": restatement_jobs.restate_downstream_revenue,
+    "dish_sales_by_month": restatement_jobs.dish_sales_by_month,
+    "dish_ranking": restatement_jobs.dish_ranking,
 }
 
 # Jobs that replay hundreds of daily (or weekly) loads; checked on the smallest tables only.

@@ -236,8 +236,11 @@ def restate(wh: Warehouse, src: Sources, table: str, start: dt.date, end: dt.dat
     """Restate ``[start, end]`` of a revenue table from the current source rows."""
     s_ms, e_ms = date_to_epoch_ms(start), date_to_epoch_ms(end) + DAY_MS
     wh.record_interval(table, s_ms, e_ms, removed=True)
-    st = stage_sources(wh, src)
-    wh.replace_range(table, R.customer_revenue_by_day(st.orders, st.lines, st.prices, start, end), "event_date", start, end)
+    within = F.col("event_date").between(F.lit(start), F.lit(end))
+    ids = src.dine_orders.filter(within).select("id").distinct()
+    orders = R.orders_latest(src.dine_orders.join(ids, "id", "left_semi"))
+    lines, prices = R.lines_distinct(src.order_lines.filter(within)), R.prices_daily(src.menu_prices.filter(within))
+    wh.replace_range(table, R.customer_revenue_by_day(orders, lines, prices, start, end), "event_date", start, end)
     wh.record_interval(table, s_ms, e_ms)
 
 
@@ -349,16 +352,26 @@ def order_item_fact(spark: SparkSession, sf_dir: str, batch_days: int = 30) -> D
     price x quantity; the order's customer when the order exists.
     """
     wh = Warehouse.scratch(spark)
-    st = stage_sources(wh, Sources(spark, sf_dir))
+    load_order_item_fact(wh, Sources(spark, sf_dir), batch_days)
+    return wh.read("order_item_fact").select(
+        "line_id", "order_id", "customer_id", "item_id", "quantity", "order_amount", "order_ds"
+    )
+
+
+def load_order_item_fact(wh: Warehouse, src: Sources, batch_days: int = 30) -> None:
+    """Load the fact in batches. Lines meet their orders once, while they are staged."""
+    orders = R.orders_latest(src.dine_orders).select(F.col("id").alias("order_id"), "customer_id")
+    lines = R.lines_distinct(src.order_lines).join(orders, "order_id", "left")
+    wh.replace_versioned("stg_lines", cluster_by_day(lines))
+    wh.replace_versioned("stg_prices", cluster_by_day(R.prices_daily(src.menu_prices)))
+    staged, daily_prices = wh.read("stg_lines"), wh.read("stg_prices")
 
     def build(s: dt.date, e: dt.date) -> DataFrame:
-        lines = st.lines.filter(F.col("event_date").between(F.lit(s), F.lit(e)))
-        prices = st.prices.filter(F.col("event_date").between(F.lit(s), F.lit(e))).select(
+        lines = staged.filter(F.col("event_date").between(F.lit(s), F.lit(e)))
+        prices = daily_prices.filter(F.col("event_date").between(F.lit(s), F.lit(e))).select(
             F.col("id").alias("item_id"), "event_date", "price"
         )
-        orders = st.orders.select(F.col("id").alias("order_id"), "customer_id")
-        lp = lines.join(prices, ["item_id", "event_date"], "inner")
-        return lp.join(orders, "order_id", "left").select(
+        return lines.join(prices, ["item_id", "event_date"], "inner").select(
             F.col("id").alias("line_id"),
             "order_id",
             "customer_id",
@@ -372,9 +385,6 @@ def order_item_fact(spark: SparkSession, sf_dir: str, batch_days: int = 30) -> D
         wh, "order_item_fact", build, R.CALENDAR_START, R.CALENDAR_END, batch_days,
         time_column="order_ds", bound=lambda d: d.isoformat(),
     )
-    return wh.read("order_item_fact").select(
-        "line_id", "order_id", "customer_id", "item_id", "quantity", "order_amount", "order_ds"
-    )
 
 
 # Text forms of a business day that the registration loader accepts.

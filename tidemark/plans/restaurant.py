@@ -104,20 +104,24 @@ def waiter_revenue_by_day(orders, lines, prices, start=CALENDAR_START, end=CALEN
 def lifetime_revenue_backfill(orders, lines, prices, start=CALENDAR_START, end=CALENDAR_END) -> DataFrame:
     """Lifetime revenue per customer and day in one pass (the result of the daily loads).
 
-    One row per customer and day from its first order day through ``end``: a spine per
-    customer from ``sequence``, joined to daily revenue, then a running sum per customer.
-    The running window is per customer over at most the days of the calendar.
+    One row per customer and day from its first order day through ``end``.
     """
     daily = revenue_by_day(orders.filter(F.col("customer_id").isNotNull()), lines, prices, "customer_id", start, end)
-    daily = daily.select("customer_id", "event_date", F.coalesce("revenue", F.lit(0.0)).alias("rev"))
+    totals = running_totals(daily.select("customer_id", "event_date", F.coalesce("revenue", F.lit(0.0)).alias("revenue")), end)
+    return totals.select("customer_id", "revenue", "event_date")
+
+
+def running_totals(daily: DataFrame, end) -> DataFrame:
+    """``daily`` revenue per customer summed up to each day from the customer's first through ``end``.
+
+    A spine per customer from ``sequence``, joined to daily revenue, then a running sum
+    per customer over at most the days of the calendar.
+    """
     first = daily.groupBy("customer_id").agg(F.min("event_date").alias("__first"))
-    spine = first.select(
-        "customer_id", F.explode(F.sequence("__first", F.lit(end))).alias("event_date")
-    )
-    j = spine.join(daily, ["customer_id", "event_date"], "left")
+    spine = first.select("customer_id", F.explode(F.sequence("__first", F.lit(end))).alias("event_date"))
     w = Window.partitionBy("customer_id").orderBy("event_date").rowsBetween(Window.unboundedPreceding, 0)
-    return j.select(
-        "customer_id", F.sum(F.coalesce("rev", F.lit(0.0))).over(w).alias("revenue"), "event_date"
+    return spine.join(daily, ["customer_id", "event_date"], "left").select(
+        "customer_id", "event_date", F.sum(F.coalesce("revenue", F.lit(0.0))).over(w).alias("revenue")
     )
 
 
