@@ -65,7 +65,7 @@ def test_conform_orders_casts_and_pads(spark):
     assert out.columns == ["b", "a", "c"] and tuple(out.first()) == (5, 1, None)
 
 
-def test_schema_change_policies():
+def test_schema_change_policies(spark):
     cur = StructType.fromDDL("id bigint, name string, n int, gone string")
     new = StructType.fromDDL("id bigint, name int, n bigint, added double")
     kinds = {c.column: c.kind for c in S.plan_schema_change(cur, new)}
@@ -103,3 +103,13 @@ def test_nested_fields_evolve(spark):
     out = S.evolve_and_append(stored, batch, on_destructive="allow")
     assert out.schema.simpleString() == "struct<id:int,addr:struct<street:string,zip:string>>"
     assert sorted((r["id"], tuple(r["addr"])) for r in out.collect()) == [(1, ("a", None)), (2, ("b", "12345"))]
+
+
+def test_incompatible_retype_drops_and_adds(spark):
+    stored = spark.createDataFrame([(1, "not a number", [("x", 1)])], "id int, v string, items array<struct<a:string,b:int>>")
+    batch = spark.createDataFrame([(2**40, 5, [(7, 2)])], "id long, v int, items array<struct<a:int,b:int>>")
+    with pytest.raises(S.SchemaChangeError):
+        S.evolve_and_append(stored, batch)
+    out = S.evolve_and_append(stored, batch, on_destructive="allow").orderBy("id").collect()
+    assert [(r.id, r.v, [tuple(i) for i in r["items"]]) for r in out] == [(1, None, [(None, 1)]), (2**40, 5, [(7, 2)])]
+    assert not S._widens(S.LongType(), S.DecimalType(10, 2)) and S._widens(S.LongType(), S.DecimalType(21, 2))

@@ -30,9 +30,11 @@ def _as_struct(schema: StructType | str) -> StructType:
     return schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
 
 
-def _conform_value(value: Column, source: DataType | None, target: DataType) -> Column:
+def _conform_value(value: Column, source: DataType | None, target: DataType, renew: bool = False) -> Column:
     """Cast ``value`` (of type ``source``) to ``target``, recursing into structs and arrays
-    so nested fields are reordered, cast, padded with NULL or dropped by name."""
+    so nested fields are reordered, cast, padded with NULL or dropped by name. With
+    ``renew`` a value whose type doesn't widen to the target's becomes NULL, as if its
+    column had been dropped and added."""
     if source is None:
         return F.lit(None).cast(target)
     if isinstance(target, StructType) and isinstance(source, StructType):
@@ -41,26 +43,28 @@ def _conform_value(value: Column, source: DataType | None, target: DataType) ->
         for f in target.fields:
             sf = have.get(f.name.lower())
             inner = value.getField(sf.name) if sf is not None else None
-            fields.append(_conform_value(inner, sf.dataType if sf is not None else None, f.dataType).alias(f.name))
+            fields.append(_conform_value(inner, sf.dataType if sf is not None else None, f.dataType, renew).alias(f.name))
         return F.when(value.isNull(), F.lit(None).cast(target)).otherwise(F.struct(*fields))
     if isinstance(target, ArrayType) and isinstance(source, ArrayType):
         if source.elementType == target.elementType:
             return value
-        return F.transform(value, lambda x: _conform_value(x, source.elementType, target.elementType))
+        return F.transform(value, lambda x: _conform_value(x, source.elementType, target.elementType, renew))
     if source == target:
         return value
+    if renew and not _widens(source, target):
+        return F.lit(None).cast(target)
     return value.cast(target)
 
 
-def conform(df: DataFrame, schema: StructType | str) -> DataFrame:
+def conform(df: DataFrame, schema: StructType | str, renew: bool = False) -> DataFrame:
     """Order and cast ``df`` to ``schema``; absent columns (and nested fields) become typed
-    NULLs, extra ones go."""
+    NULLs, extra ones go. With ``renew`` so do values of incompatible types."""
     schema = _as_struct(schema)
     present = {f.name.lower(): f for f in df.schema.fields}
     cols = []
     for f in schema.fields:
         src = present.get(f.name.lower())
-        value = _conform_value(F.col(f"`{src.name}`") if src else None, src.dataType if src else None, f.dataType)
+        value = _conform_value(F.col(f"`{src.name}`") if src else None, src.dataType if src else None, f.dataType, renew)
         cols.append(value.alias(f.name))
     return df.select(*cols)
 
@@ -100,7 +104,13 @@ _WIDER = {
 }
 
 
+# Digits that the values of an integer type can have.
+_DIGITS = {ByteType: 3, ShortType: 5, IntegerType: 10, LongType: 19}
+
+
 def _widens(old: DataType, new: DataType) -> bool:
+    if isinstance(new, DecimalType) and type(old) in _DIGITS:
+        return new.precision - new.scale >= _DIGITS[type(old)]
     return any(isinstance(new, t) for t in _WIDER.get(type(old), ()))
 
 
@@ -208,8 +218,9 @@ def evolve_and_append(
 ) -> DataFrame:
     """Stored rows plus batch rows under the evolved schema (policies enforced first).
 
-    The result is what the table holds after the change; write it with the warehouse
+    Stored values of an incompatible type are NULL in the result: such a change drops the
+    column and adds it anew. The result is what the table holds after the change; write it with the warehouse
     (``replace_versioned``) so readers switch atomically.
     """
     target = evolved_schema(stored.schema, batch.schema, on_destructive, on_additive)
-    return conform(stored, target).unionByName(conform(batch, target))
+    return conform(stored, target, renew=True).unionByName(conform(batch, target))
