@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from math import log
+from math import exp, log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,7 +102,7 @@ def learn_accuracies(patterns: list[tuple[tuple[int, ...], int]], rounds: int =
                     tally[vote[rule], 1] += g * n
                     tally[vote[rule], -1] += (1 - g) * n
             right.append(tuple(tally[kind, kind] / (tally[1, kind] + tally[-1, kind]) for kind in (1, -1)))
-        good = [1 / (1 + 2.718281828459045 ** -max(-500.0, min(500.0, _log_odds(share, right, vote)))) for vote, _ in patterns]
+        good = [1 / (1 + exp(min(500.0, -_log_odds(share, right, vote)))) for vote, _ in patterns]
     return share, right
 
 

@@ -45,9 +45,8 @@ def sketched(lines: DataFrame, similarity: float) -> DataFrame:
     """
     places = _commonness(lines)
     hashed = lines.select("doc_id", "line", F.transform(tokens_of("text"), lambda word: F.xxhash64(word)).alias("tokens")).where("size(tokens) > 0")
-    sketch = F.aggregate(
-        "tokens", F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), t.bitwiseAND(F.lit(63)).cast("int")))
-    )
+    bit = lambda t: F.call_function("shiftleft", F.lit(1).cast("long"), t.bitwiseAND(F.lit(63)).cast("int"))
+    sketch = F.aggregate("tokens", F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(bit(t)))
     keyed = F.transform(
         "tokens", lambda t: F.shiftleft(F.get(places, t.bitwiseAND(F.lit(GROUPS - 1))), 48).bitwiseOR(F.shiftrightunsigned(t, 16))
     )
@@ -130,6 +129,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 def without_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
     """``docs`` without the lines that ``removed`` lists for their doc_id."""
     gone = removed.select(F.col("doc_id").alias("__id"), F.col("removed").alias("__removed"))
-    kept = F.filter(F.transform(F.split("text", "\n"), lambda line, i: F.struct(line.alias("line"), i.alias("i"))), lambda x: ~F.array_contains("__removed", x.i))
-    text = F.when(F.size("__removed") > 0, F.array_join(F.transform(kept, lambda x: x.line), "\n")).otherwise(F.col("text"))
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("__id")), "left").withColumn("text", text).select(docs.columns)
+    found = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("__id")), "left").withColumn("__lines", F.split("text", "\n"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), "__removed")
+    text = F.array_join(F.transform(kept, lambda i: F.get("__lines", i)), "\n")
+    return found.withColumn("text", F.when(F.size("__removed") > 0, text).otherwise(F.col("text"))).select(docs.columns)
