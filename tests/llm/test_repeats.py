@@ -40,6 +40,16 @@ def texts(seed: int) -> list[tuple]:
     return [(doc_id, text, "h", 1) for doc_id, text in zip(ids, out, strict=True)]
 
 
+def repeating_texts(seed: int) -> list[tuple]:
+    """Made-up documents that repeat a passage of an earlier one, with the same words between."""
+    rng = random.Random(seed)
+    out = []
+    for i in range(12):
+        passage, between = ([f"r{rng.randrange(10_000)}" for _ in range(n)] for n in (60, 15 * (i % 3)))
+        out += [(1000 + i, " ".join(passage), "h", 1), (2000 + i, " ".join((passage + between) * 20), "h", 1)]
+    return out
+
+
 def test_cover_has_every_difference():
     assert {(a - b) % PERIOD for a in COVER for b in COVER} == set(range(PERIOD))
 
@@ -47,7 +57,7 @@ def test_cover_has_every_difference():
 @pytest.mark.parametrize(("seed", "together"), [(1, 1000), (2, 1)])
 def test_repeated_passages_equal_brute_force(spark, seed, together, monkeypatch):
     monkeypatch.setattr(repeats, "TOGETHER", together)
-    rows = texts(seed)
+    rows = texts(seed) + repeating_texts(seed)
     words = {doc_id: WORDS.findall(text or "") for doc_id, text, *_ in rows}
     first: dict[tuple, int] = {}
     for doc_id in sorted(words):

@@ -95,8 +95,10 @@ def repeated_spans(
     else, or, with ``later_only``, if it starts in a text with a smaller id. ``tokens``
     cuts a text into an array and ``numbers`` gives the tokens' random numbers.
 
-    However often a run occurs, one of each kind is refined. Buckets of many kinds are
-    refined by grouping their strings, all others as a row each.
+    However often a run occurs, one of each kind is refined. With ``later_only`` that is one
+    in the text with the smallest id, and what is found holds for the run wherever else it
+    occurs under that id. Buckets of many kinds are refined by grouping their strings, all
+    others as a row each.
     """
     kinds = filed.groupBy("gram", "name").agg(F.count("*").alias("n"), F.min(F.struct(*DOC, "at", "strings")).alias("one"))
     crowds = kinds.groupBy("gram").agg(F.count("*").alias("kinds"), F.sum("n").alias("n")).where("n > 1").drop("n")
@@ -105,15 +107,15 @@ def repeated_spans(
     whole = filed.join(several, ["gram", "name"]).where(F.col("id") > F.col("low") if later_only else F.lit(True))
     spans = whole.select(*DOC, F.col("at").alias("start"), (F.col("at") + F.col("strings") - 1 + length).alias("end"))
 
-    open_runs = shared.where("kinds > 1").select("gram", "kinds", "one.*", (F.col("n") > 1).alias("settled"))
-    listed = open_runs.groupBy(*DOC).agg(F.collect_list(F.struct("gram", "kinds", "settled", "at", "strings")).alias("runs"))
+    open_runs = shared.where("kinds > 1").select("gram", "name", "kinds", "one.*", (F.col("n") > 1).alias("settled"))
+    listed = open_runs.groupBy(*DOC).agg(F.collect_list(F.struct("gram", "name", "kinds", "settled", "at", "strings")).alias("runs"))
     kind = tokens(b"").dtype
 
     def with_tokens(id_: int, mark: int, text: bytes, runs_: list[dict]) -> Iterator[tuple]:
         found = tokens(text)
         for run in runs_:
             covered = found[run["at"] : run["at"] + run["strings"] - 1 + length]
-            yield run["gram"], run["kinds"], run["settled"], id_, mark, run["at"], covered.tobytes()
+            yield run["gram"], run["name"], run["kinds"], run["settled"], id_, mark, run["at"], covered.tobytes()
 
     def names_of(covered: bytes) -> np.ndarray:
         return WindowHashes(numbers(np.frombuffer(covered, kind))).all(length).view(np.int64)
@@ -124,23 +126,30 @@ def repeated_spans(
         for member, hit in zip(members, hits, strict=True):
             edges = np.flatnonzero(np.diff(np.concatenate(([0], hit, [0]))))
             for start, end in edges.reshape(-1, 2).tolist():
-                yield member["id"], member["mark"], member["at"] + start, member["at"] + end - 1 + length
+                yield member["gram"], member["name"], member["id"], member["mark"], member["at"], start, end - 1 + length
 
-    def strings(gram: int, settled: bool, id_: int, mark: int, at: int, covered: bytes) -> tuple:
+    def strings(gram: int, name: int, settled: bool, id_: int, mark: int, at: int, covered: bytes) -> tuple:
         names = names_of(covered)
-        n = len(names)
-        return np.full(n, gram), names, at + np.arange(n), np.full(n, settled), np.full(n, id_), np.full(n, mark)
+        same = (np.full(len(names), value) for value in (gram, name, settled, id_, mark, at))
+        return names, np.arange(len(names)), *same
 
-    columns = "gram long, kinds long, settled boolean, id long, mark int, at long, tokens binary"
+    columns = "gram long, name long, kinds long, settled boolean, id long, mark int, at long, tokens binary"
     members = stored(map_rows(texts.join(listed, DOC).select(*DOC, "text", "runs"), with_tokens, columns), "open-runs")
     small = members.where(F.col("kinds") <= TOGETHER).groupBy("gram")
-    small = small.agg(F.collect_list(F.struct("settled", *DOC, "at", "tokens")).alias("members")).select("members")
-    large = members.where(F.col("kinds") > TOGETHER).select("gram", "settled", *DOC, "at", "tokens")
-    single = stored(map_arrays(large, strings, "gram long, name long, at long, settled boolean, id long, mark int"), "strings")
-    known = single.groupBy("gram", "name").agg(F.count("*").alias("n"), F.min("id").alias("low")).where("n > 1")
+    small = small.agg(F.collect_list(F.struct("gram", "name", "settled", *DOC, "at", "tokens")).alias("members")).select("members")
+    large = members.where(F.col("kinds") > TOGETHER).select("gram", "name", "settled", *DOC, "at", "tokens")
+    run = "gram long, name long, settled boolean, id long, mark int, at long"
+    single = stored(map_arrays(large, strings, f"string long, start long, {run}"), "strings")
+    known = single.groupBy("gram", "string").agg(F.count("*").alias("n"), F.min("id").alias("low")).where("n > 1")
     repeat = F.col("id") > F.col("low") if later_only else ~F.col("settled")
-    alone = single.join(known, ["gram", "name"]).where(repeat).select(*DOC, "at", F.col("at") + length)
-    return spans.union(map_rows(small, refined, "id long, mark int, start long, end long")).union(alone)
+    place = ["gram", "name", *DOC, "at", "start"]
+    alone = single.join(known, ["gram", "string"]).where(repeat).select(*place, (F.col("start") + length).alias("end"))
+    found = map_rows(small, refined, "gram long, name long, id long, mark int, at long, start long, end long").union(alone)
+    if later_only:
+        same = ["gram", "name", "id"]
+        hits = found.groupBy(*same).agg(F.collect_set(F.struct("start", "end")).alias("hits"))
+        found = filed.join(hits, same).select(*DOC, "at", F.inline("hits"))
+    return spans.union(found.select(*DOC, F.col("at") + F.col("start"), F.col("at") + F.col("end")))
 
 
 def stretches(spans: list[dict] | None) -> Iterator[tuple[int, int]]:
