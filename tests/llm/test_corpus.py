@@ -18,7 +18,7 @@ from tidemark.llm.mixing import mix, share_out
 from tidemark.llm.quality import judged, learn_accuracies
 from tidemark.llm.token_counts import PieceCounter, counter_of_model, token_counts
 from tidemark.llm.token_files import Encoder, crc32_of_ids, read_token_files, write_token_files
-from tidemark.llm.url_rules import url_verdicts
+from tidemark.llm.url_rules import mine_rules, url_verdicts
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 ODD_TEXTS = [
@@ -203,6 +203,15 @@ def test_url_rules_listed_and_mined(spark):
     assert url_verdicts(pages.limit(0), rules, no_labels).count() == 0
 
 
+def test_rules_need_as_many_pages_in_large_tables(spark):
+    url = F.when(F.col("id") < 20, "http://win.rare.org/").when(F.col("id") < 39, "http://win.rarer.org/").otherwise("http://news.org/")
+    labelled = spark.range(40_000).select(url.alias("url"), (F.col("id") < 39).alias("bad"))
+    tokens = {tuple(r.tokens) for r in mine_rules(labelled).collect()}
+    assert ("rare",) in tokens
+    assert not any("rarer" in t for t in tokens)
+    assert mine_rules(labelled.where("id < 19")).count() == 0
+
+
 def test_stages_keep_the_columns_of_documents(spark, medium, tokenizers):
     import corpus_pipeline
 

@@ -45,19 +45,24 @@ def url_tokens(url: str | Column) -> Column:
     return F.array_distinct(F.filter(words, lambda word: word.rlike(r"\p{L}")))
 
 
-def mine_rules(labelled: DataFrame, least_share: float = 0.001, least_pages: int = 20, confidence: float = 0.8) -> DataFrame:
+def mine_rules(labelled: DataFrame, least_pages: int = 20, confidence: float = 0.8) -> DataFrame:
     """Sets of url tokens that go with bad pages: ``key, tokens, confidence``.
 
     ``labelled`` has ``url`` and ``bad``. FP-growth finds the sets of tokens that at
-    least ``least_share`` of the labelled pages, and at least ``least_pages``, have
-    together with the label; a set becomes a rule if ``confidence`` of all pages that
-    have it are bad. ``key`` is the rule's rarest token, under which it is indexed.
+    least ``least_pages`` have together with the label, however many pages are labelled;
+    a set becomes a rule if ``confidence`` of all pages that have it are bad. Only tokens
+    that so many bad pages have can be in a rule, so the others are left out before.
+    ``key`` is the rule's rarest token, under which it is indexed.
     """
-    baskets = labelled.where("url is not null and bad is not null").select(
-        F.concat(url_tokens("url"), F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array())).alias("items")
-    )
-    baskets = stored(baskets, "baskets")
-    support = max(least_share, least_pages / max(baskets.count(), least_pages))
+    known = labelled.where("url is not null and bad is not null")
+    pages = stored(known.select(F.monotonically_increasing_id().alias("page"), "bad", url_tokens("url").alias("tokens")), "labelled")
+    words = pages.select("page", "bad", F.explode("tokens").alias("token"))
+    often = words.where("bad").groupBy("token").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages).select("token")
+    baskets = words.join(often, "token").groupBy("page", "bad").agg(F.collect_list("token").alias("tokens"))
+    label = F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array())
+    baskets = stored(baskets.select(F.concat("tokens", label).alias("items")), "baskets")
+    # The share is rounded up to a number of pages; half a page less keeps it from being one more.
+    support = (least_pages - 0.5) / max(baskets.count(), least_pages)
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
     rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD))).select(
         F.sort_array("antecedent").alias("tokens"), "confidence"
