@@ -82,6 +82,26 @@ def test_piece_counts_equal_the_greedy_model(spark, tokenizers):
         assert row.n_words == len(words) <= row.n_tokens
 
 
+def test_unknown_characters_count_as_their_bytes(tokenizers):
+    rng = random.Random(13)
+    vocabulary = {"".join(rng.choices("abcé", k=rng.randrange(2, 6))) for _ in range(60)} | {"a", "b"}
+
+    def greedy(word: str) -> int:
+        number = 0
+        while word:
+            fitting = max((len(p) for p in vocabulary if word.startswith(p)), default=0)
+            number += 1 if fitting else len(word[0].encode())
+            word = word[fitting or 1 :]
+        return number
+
+    own = PieceCounter(vocabulary, by_bytes=True)
+    for _ in range(2000):
+        word = "".join(rng.choices("abcé日", weights=[9, 9, 9, 3, 1], k=rng.randrange(1, 25)))
+        assert own[word.encode()] == greedy(word), word
+    counter = counter_of_model(os.path.join(tokenizers, "piece_bpe_32k.model"))
+    assert counter["a\u0378b".encode()] == 4  # "▁a", two bytes, "b"
+
+
 def test_mix_comes_near_its_targets(spark):
     rng = random.Random(9)
     rows = [(i, rng.choice(["a", "a", "a", "b", "c", None]), "w " * int(rng.paretovariate(1) * 10 % 900), 1) for i in range(3000)]

@@ -27,12 +27,13 @@ class PieceCounter(dict):
     """Number of greedy longest-match pieces of a word, given as UTF-8 bytes.
 
     ``start`` is put before each word; pieces that begin with ``inner`` only match
-    inside of words, without it. A word that the vocabulary can't spell is one unknown
-    piece.
+    inside of words, without it. With ``by_bytes``, a character at which no piece fits
+    counts as its UTF-8 bytes, and the word goes on after it; otherwise a word that the
+    vocabulary can't spell is one unknown piece.
     """
 
-    def __init__(self, pieces: Iterable[str], start: str = "", inner: str = ""):
-        self.start, self.again = start, int(bool(inner))
+    def __init__(self, pieces: Iterable[str], start: str = "", inner: str = "", by_bytes: bool = False):
+        self.start, self.again, self.by_bytes = start, int(bool(inner)), by_bytes
         self.children: list[dict[str, int]] = [{} for _ in range(1 + self.again)]
         whole = set()
         for piece in pieces:
@@ -64,7 +65,9 @@ class PieceCounter(dict):
         while node != NOWHERE and char not in self.children[node]:
             popped += self.popped[node]
             node = self.failure[node]
-        return (node if node == NOWHERE else self.children[node][char]), popped
+        if node != NOWHERE:
+            return self.children[node][char], popped
+        return (self.again, popped + len(char.encode())) if self.by_bytes else (NOWHERE, popped)
 
     def count(self, word: str) -> int:
         node, popped = 0, 0
@@ -88,8 +91,9 @@ class PieceCounter(dict):
 def counter_of_model(path: str) -> PieceCounter:
     """This process's counter for the pieces of a sentencepiece model file."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    plain = (i for i in range(model.vocab_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)))
-    return PieceCounter(map(model.id_to_piece, plain), start="▁")
+    ids = range(model.vocab_size())
+    plain = (i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)))
+    return PieceCounter(map(model.id_to_piece, plain), start="▁", by_bytes=any(map(model.is_byte, ids)))
 
 
 def token_counts(docs: DataFrame, counter: Callable[[], PieceCounter]) -> DataFrame:
