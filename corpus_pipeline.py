@@ -44,10 +44,14 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of their sources takes them.
 
-    Rows without an id are in no mix.
+    Each row is drawn for itself, also without an id or with one that others have. So rows
+    are numbered, and stored for the numbers to last; those of equal size and id are drawn
+    in the order of their texts' hashes.
     """
-    copies = mix(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("__copies"))
-    taken = docs.join(copies, "doc_id").withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies")))
+    numbers = {"__text": F.xxhash64("text"), "__row": F.monotonically_increasing_id()}
+    numbered = stored(docs.withColumns(numbers), "numbered")
+    copies = mix(numbered, keep=["__text", "__row"]).where("copies > 0").select("__row", F.col("copies").alias("__copies"))
+    taken = numbered.join(copies, "__row").withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies")))
     return taken.select(docs.columns)
 
 

@@ -126,6 +126,20 @@ def test_mix_comes_near_its_targets(spark):
     assert mix(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_rows_are_mixed_one_by_one_whatever_their_ids(spark, doc_id):
+    from corpus_pipeline import mix_sources
+
+    rows = [(doc_id, "ab"[i % 2], f"t{i} " * (10 + i % 50)) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    targets = {r.source_size: r.target for r in mix(docs).select("source_size", "target").distinct().collect()}
+    taken = mix_sources(spark, docs, "").collect()
+    for of in "ab":
+        size = sum(len(text.split()) for _, source, text in rows if source == of)
+        assert abs(sum(len(r.text.split()) for r in taken if r.source == of) - targets[size]) <= 59
+    assert Counter(mix_sources(spark, docs.repartition(3), "").collect()) == Counter(taken)
+
+
 def test_excess_is_shared_until_no_source_is_above():
     assert share_out([100, 10, 1], [1, 1, 1], 60, 2) == [38, 20, 2]
     assert share_out([0, 0], [5, 2], 0, 2) == [0, 0]

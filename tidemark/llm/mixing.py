@@ -65,12 +65,14 @@ def mix(
     share: float = 1.5,
     most: float = 2.0,
     seed: int = 42,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """How often each row of ``docs`` goes into a mix of its sources.
 
     The mix has ``share`` times the words of all documents, dealt to sources by
     ``weights``; no source gets over ``most`` times its own words. Returns ``doc_id,
-    size, source_size, target, copies``; sizes and targets are in words.
+    size, source_size, target, copies`` and the columns ``keep``, which also order rows of
+    equal size and id; sizes and targets are in words.
 
     Every document of a source is expected equally often: the source's target by its
     words. These expected copies are summed up along the source's documents, from an
@@ -84,8 +86,8 @@ def mix(
     Spark driver, where the targets are set.
     """
     weights = weights or rotating_weights()
-    sized = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), word_count().alias("size"))
-    ranked = stored(rank_within(sized, "source", [-F.col("size"), F.xxhash64("doc_id"), F.col("doc_id")]), "ranked")
+    sized = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), word_count().alias("size"), *keep)
+    ranked = stored(rank_within(sized, "source", [-F.col("size"), F.xxhash64("doc_id"), F.col("doc_id"), *map(F.col, keep)]), "ranked")
     totals = ranked.groupBy("source").agg(F.sum("size").alias("source_size")).collect()
     sources, sizes = [row.source for row in totals], [row.source_size for row in totals]
     targets = share_out(sizes, weights(sources), share * sum(sizes), most)
@@ -94,4 +96,4 @@ def mix(
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1 << 32)) / float(1 << 32)
     passed = F.floor(offset + expected * F.col("rank")) - F.floor(offset + expected * (F.col("rank") - 1))
-    return rows.select("doc_id", "size", "source_size", "target", passed.cast("int").alias("copies"))
+    return rows.select("doc_id", "size", "source_size", "target", passed.cast("int").alias("copies"), *keep)
