@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.decontamination import find_passages
+from tidemark.llm.main_text import main_texts
 from tidemark.llm.mixing import mix
 from tidemark.llm.quality import judged
 from tidemark.llm.repeated_bytes import without_repeated_bytes
@@ -99,3 +100,8 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels").select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
     labelled = pages.join(labels, F.col("page_id") == F.col("doc_id")).select("url", "bad")
     return url_verdicts(pages, URL_RULES, labelled)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page and its length in characters."""
+    return main_texts(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
