@@ -10,7 +10,8 @@ from collections import Counter
 
 TABLES = (
     "dine_orders", "order_lines", "menu_prices", "waiter_names", "diners",
-    "marketing_feed", "interval_ledger", "request_log",
+    "marketing_feed", "interval_ledger", "request_log", "app_taps",
+    "customer", "orders", "lineitem",
 )
 
 

@@ -34,10 +34,73 @@ UNIT_MS = {
 }
 
 
+# Units of the calendar (UTC), by their length in months.
+UNIT_MONTHS = {"month": 1, "year": 12}
+
+
 def _unit(unit) -> int:
     return UNIT_MS[unit] if isinstance(unit, str) else int(unit)
 
 
+def _months(ms: Column) -> Column:
+    """Months from 1970-01 to the month of an epoch-ms time."""
+    day = F.date_from_unix_date(F.floor(ms / F.lit(DAY_MS)).cast("int"))
+    return (F.year(day) - 1970) * 12 + F.month(day) - 1
+
+
+def unit_number(ms: Column, unit) -> Column:
+    """How many units lie between 1970 and the one that holds the time ``ms``."""
+    if unit in UNIT_MONTHS:
+        return F.floor(_months(ms) / UNIT_MONTHS[unit]).cast("bigint")
+    return F.floor(ms / F.lit(_unit(unit))).cast("bigint")
+
+
+def unit_start(number: Column, unit) -> Column:
+    """When the unit of a number (as by ``unit_number``) starts, in epoch ms."""
+    if unit not in UNIT_MONTHS:
+        return number * F.lit(_unit(unit)).cast("bigint")
+    first = F.add_months(F.lit(dt.date(1970, 1, 1)), (number * UNIT_MONTHS[unit]).cast("int"))
+    return F.unix_date(first).cast("bigint") * F.lit(DAY_MS).cast("bigint")
+
+
+def unit_floor(ms: Column, unit) -> Column:
+    """The latest start of a unit up to ``ms``."""
+    return unit_start(unit_number(ms, unit), unit)
+
+
+def unit_ceiling(ms: Column, unit) -> Column:
+    """The earliest start of a unit from ``ms`` on."""
+    return unit_start(unit_number(ms - 1, unit) + 1, unit)
+
+
+def _calendar_bounds(start_ms: int, end_ms: int, unit: str) -> list[int]:
+    """``start_ms``, all starts of calendar units after it, and ``end_ms``."""
+    epoch, months = dt.datetime(1970, 1, 1), UNIT_MONTHS[unit]
+    first = epoch + dt.timedelta(milliseconds=start_ms)
+    bounds, n = [start_ms], ((first.year - 1970) * 12 + first.month - 1) // months + 1
+    while True:
+        at = dt.datetime(1970 + n * months // 12, n * months % 12 + 1, 1)
+        ms = int((at - epoch).total_seconds()) * 1000
+        if ms >= end_ms:
+            return [*bounds, end_ms]
+        bounds.append(ms)
+        n += 1
+
+
+def _calendar_buckets(start_ms: int, end_ms: int, unit: str) -> Column:
+    """Number and bounds of each calendar unit of a range, as an array of structs."""
+    bounds = _calendar_bounds(start_ms, end_ms, unit)
+    number = F.array(*(F.lit(b).cast("bigint") for b in bounds[:-1]))
+    ends = F.array(*(F.lit(b).cast("bigint") for b in bounds[1:]))
+    return F.transform(number, lambda b, i: F.struct(i.alias("__i"), b.alias("bucket_start"), F.get(ends, i).alias("bucket_end")))
+
+
+def _count_units(start_ms: int, end_ms: int, unit) -> int:
+    if end_ms <= start_ms:
+        return 0
+    return len(_calendar_bounds(start_ms, end_ms, unit)) - 1 if unit in UNIT_MONTHS else -(-(end_ms - start_ms) // _unit(unit))
+
+
 def merge_intervals(
     df: DataFrame,
     keys: Sequence[str],
@@ -70,8 +133,15 @@ def expand_range(
     """Split each range into unit buckets from its start, keeping a partial last bucket.
 
     Yields ``bucket_start``, ``bucket_end`` = least(bucket_start + unit, end) for every
-    bucket start below ``end``; an empty or inverted range yields nothing.
+    bucket start below ``end``; an empty or inverted range yields nothing. Months and
+    years end where the calendar's do, so the first bucket may be partial too.
     """
+    if unit in UNIT_MONTHS:
+        s, e = F.col(start), F.col(end)
+        numbers = F.when(e > s, F.sequence(unit_number(s, unit), unit_number(e - 1, unit))).otherwise(F.array().cast("array<bigint>"))
+        cut = df.select(*carry, s.alias("__start"), e.alias("__end"), F.explode(numbers).alias("__n"))
+        bounds = F.greatest("__start", unit_start(F.col("__n"), unit)), F.least("__end", unit_start(F.col("__n") + 1, unit))
+        return cut.select(*carry, bounds[0].alias("bucket_start"), bounds[1].alias("bucket_end"))
     u = _unit(unit)
     starts = F.when(
         F.col(end) > F.col(start), F.sequence(F.col(start), F.col(end) - 1, F.lit(u).cast("bigint"))
@@ -202,6 +272,8 @@ def max_interval_end(df: DataFrame, keys: Sequence[str], end: str = "end_ts") ->
 
 def unit_grid(keys_df: DataFrame, start_ms: int, end_ms: int, unit) -> DataFrame:
     """Every unit bucket of ``[start_ms, end_ms)`` for every key row: ``__i``, bucket bounds."""
+    if unit in UNIT_MONTHS and end_ms > start_ms:
+        return keys_df.select("*", F.inline(_calendar_buckets(start_ms, end_ms, unit)))
     u = _unit(unit)
     n = max(0, -(-(end_ms - start_ms) // u))
     grid = keys_df.select("*", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("__i")) if n else keys_df.limit(0).withColumn("__i", F.lit(0))
@@ -214,6 +286,11 @@ def unit_grid(keys_df: DataFrame, start_ms: int, end_ms: int, unit) -> DataFrame
 
 def covered_buckets(coverage: DataFrame, keys: Sequence[str], start_ms: int, end_ms: int, unit, start="start_ts", end="end_ts") -> DataFrame:
     """(keys, ``__i``) of grid buckets wholly inside some coverage range."""
+    if unit in UNIT_MONTHS and end_ms > start_ms:
+        inside = F.filter(
+            _calendar_buckets(start_ms, end_ms, unit), lambda b: (b.bucket_start >= F.col(start)) & (b.bucket_end <= F.col(end))
+        )
+        return coverage.select(*keys, F.explode(F.transform(inside, lambda b: b["__i"])).alias("__i")).dropDuplicates()
     u = _unit(unit)
     n = max(0, -(-(end_ms - start_ms) // u))
     lo = F.greatest(F.ceil((F.col(start) - F.lit(start_ms)) / F.lit(u)), F.lit(0))
@@ -244,7 +321,7 @@ def missing_intervals(
     preceding units is recomputed. Returns keys, ``bucket_start``, ``bucket_end``.
     """
     grid = unit_grid(keys_df.select(*keys).dropDuplicates(), start_ms, end_ms, unit)
-    n = max(0, -(-(end_ms - start_ms) // _unit(unit)))
+    n = _count_units(start_ms, end_ms, unit)
     cov = covered_buckets(coverage, keys, start_ms, end_ms, unit, start, end).withColumn("__cov", F.lit(True))
     g = grid.join(cov, [*keys, "__i"], "left").withColumn("__miss", F.col("__cov").isNull())
     if lookback <= 0:
@@ -264,9 +341,7 @@ def batch_intervals(missing: DataFrame, keys: Sequence[str], unit, batch_size: i
     Runs are islands of consecutive buckets; returns keys, ``batch_start``,
     ``batch_end`` (exclusive) and ``n_units``.
     """
-    u = _unit(unit)
-    idx = F.floor(F.col("bucket_start") / F.lit(u)).cast("bigint")
-    m = missing.withColumn("__idx", idx)
+    m = missing.withColumn("__idx", unit_number(F.col("bucket_start"), unit))
     w = Window.partitionBy(*keys).orderBy("__idx")
     m = m.withColumn("__run", F.col("__idx") - F.row_number().over(w))
     wr = Window.partitionBy(*keys, "__run").orderBy("__idx")
@@ -283,13 +358,12 @@ def ready_intervals(missing: DataFrame, ready: Column) -> DataFrame:
     return missing.filter(F.coalesce(ready, F.lit(False)))
 
 
-def align_interval(start: dt.datetime | dt.date, end: dt.datetime | dt.date, unit, allow_partial: bool = False) -> tuple[int, int]:
+def align_interval(start: dt.datetime | dt.date, end: dt.datetime | dt.date, unit, allow_partial: bool = False, expand: bool = False) -> tuple[int, int]:
     """Snap ``[start, end)`` to unit boundaries in epoch ms; a date end includes that day.
 
     The start rounds down; the end rounds down too unless ``allow_partial`` (which keeps
-    a trailing partial unit).
+    a trailing partial unit) or ``expand`` (which takes in the whole last unit).
     """
-    u = _unit(unit)
 
     def ms(v) -> int:
         if isinstance(v, dt.datetime):
@@ -298,9 +372,18 @@ def align_interval(start: dt.datetime | dt.date, end: dt.datetime | dt.date, uni
 
     s = ms(start)
     e = ms(end) + (DAY_MS if isinstance(end, dt.date) and not isinstance(end, dt.datetime) else 0)
-    s = s - s % u
-    if not allow_partial:
-        e = e - e % u
+
+    def down(v: int) -> int:
+        if unit not in UNIT_MONTHS:
+            return v - v % _unit(unit)
+        day = dt.date(1970, 1, 1) + dt.timedelta(days=v // DAY_MS)
+        return ms(day.replace(month=1 if unit == "year" else day.month, day=1))
+
+    s, whole = down(s), down(e)
+    if expand and whole < e:
+        e = _calendar_bounds(whole, whole + 400 * DAY_MS, unit)[1] if unit in UNIT_MONTHS else whole + _unit(unit)
+    elif not allow_partial:
+        e = whole
     return s, max(s, e)
 
 

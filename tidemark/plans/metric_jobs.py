@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.macros import safe_div
+from tidemark.operators.join_paths import Relation, with_dimensions
 from tidemark.operators.metrics import Derived, Metric, Source, metric_query
 from tidemark.plans import restaurant as R
 from tidemark.plans.history_jobs import by_time_history
@@ -71,3 +72,27 @@ def metric_multi_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
         [total_ordered_items(), total_orders(), Metric("total_requests", "requests", F.count(F.lit(1)))],
         ["day"],
     )
+
+
+def metric_join_path(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ordered items and orders by the customer's segment and nation, which neither table holds.
+
+    Line items reach the customer through their order, orders directly; the ways follow
+    from the declared keys. Lines and orders without a known customer form a group.
+    """
+    src = Sources(spark, sf_dir)
+    relations = {
+        "lineitem": Relation(src.lineitem, references={"order": "l_orderkey"}),
+        "orders": Relation(src.orders, keys={"order": "o_orderkey"}, references={"customer": "o_custkey"}),
+        "customer": Relation(src.customer, keys={"customer": "c_custkey"}),
+    }
+    dimensions = ["c_mktsegment", "c_nationkey"]
+    return metric_query(
+        {name: Source(with_dimensions(relations, name, dimensions)) for name in ("lineitem", "orders")},
+        [
+            Metric("total_ordered_items", "lineitem", F.sum("l_quantity")),
+            Metric("total_orders", "orders", F.count(F.lit(1))),
+            Derived("items_per_order", safe_div(F.col("total_ordered_items"), F.col("total_orders"))),
+        ],
+        dimensions,
+    )

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Runtime settings every job relies on: adaptive execution re-plans joins from real
 # shuffle statistics, splits skewed partitions and coalesces small ones.
@@ -50,3 +51,14 @@ def shared_root(spark: SparkSession) -> str:
         "No shared folder configured: set spark.checkpoint.dir (or call "
         "SparkContext.setCheckpointDir) to a location every executor can reach."
     )
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back.
+
+    Steps that build on each other read the files instead of computing everything
+    before them again; they survive the loss of executors.
+    """
+    path = f"{shared_root(df.sparkSession)}/tidemark-steps/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

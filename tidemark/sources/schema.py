@@ -16,6 +16,7 @@ from pyspark.sql.types import (
     FloatType,
     IntegerType,
     LongType,
+    MapType,
     ShortType,
     StructField,
     StructType,
@@ -49,6 +50,8 @@ def _conform_value(value: Column, source: DataType | None, target: DataType, ren
         if source.elementType == target.elementType:
             return value
         return F.transform(value, lambda x: _conform_value(x, source.elementType, target.elementType, renew))
+    if isinstance(target, MapType) and isinstance(source, MapType) and target.keyType == source.keyType:
+        return F.transform_values(value, lambda _, x: _conform_value(x, source.valueType, target.valueType, renew))
     if source == target:
         return value
     if renew and not _widens(source, target):
@@ -129,8 +132,9 @@ class SchemaChange:
 def plan_schema_change(current: StructType, new: StructType, prefix: str = "") -> list[SchemaChange]:
     """Changes that turn ``current`` into ``new``; an incompatible retype is drop + add.
 
-    Struct columns are compared field by field, so a field added to or dropped from a
-    nested struct is reported with its dotted path (``address.zip``).
+    Nested types are compared part by part, at any depth: a field added to or dropped
+    from a struct is reported with its dotted path (``address.zip``), also where the
+    struct is the element of a list (``lines.element.day``) or the value of a map.
     """
     cur = {f.name.lower(): f for f in current.fields}
     nxt = {f.name.lower(): f for f in new.fields}
@@ -139,19 +143,33 @@ def plan_schema_change(current: StructType, new: StructType, prefix: str = "") -
         path = prefix + f.name
         if name not in nxt:
             changes.append(SchemaChange(path, "drop", f.dataType.simpleString(), None))
-        elif isinstance(f.dataType, StructType) and isinstance(nxt[name].dataType, StructType):
-            changes.extend(plan_schema_change(f.dataType, nxt[name].dataType, path + "."))
-        elif nxt[name].dataType != f.dataType:
-            kind = "widen" if _widens(f.dataType, nxt[name].dataType) else "retype"
-            changes.append(
-                SchemaChange(path, kind, f.dataType.simpleString(), nxt[name].dataType.simpleString())
-            )
+        else:
+            changes.extend(_type_changes(f.dataType, nxt[name].dataType, path))
     for name, f in nxt.items():
         if name not in cur:
             changes.append(SchemaChange(prefix + f.name, "add", None, f.dataType.simpleString()))
     return changes
 
 
+def _parts(old: DataType, new: DataType) -> tuple[str, DataType, DataType] | None:
+    """What two lists, or two maps with equal keys, consist of, and its name."""
+    if isinstance(old, ArrayType) and isinstance(new, ArrayType):
+        return "element", old.elementType, new.elementType
+    if isinstance(old, MapType) and isinstance(new, MapType) and old.keyType == new.keyType:
+        return "value", old.valueType, new.valueType
+    return None
+
+
+def _type_changes(old: DataType, new: DataType, path: str) -> list[SchemaChange]:
+    if isinstance(old, StructType) and isinstance(new, StructType):
+        return plan_schema_change(old, new, path + ".")
+    if parts := _parts(old, new):
+        return _type_changes(parts[1], parts[2], f"{path}.{parts[0]}")
+    if old == new:
+        return []
+    return [SchemaChange(path, "widen" if _widens(old, new) else "retype", old.simpleString(), new.simpleString())]
+
+
 class SchemaChangeError(RuntimeError):
     pass
 
@@ -195,21 +213,23 @@ def _merge_struct(current: StructType, new: StructType, destructive: bool, addit
         if n is None:
             if not destructive:
                 fields.append(f)
-        elif isinstance(f.dataType, StructType) and isinstance(n.dataType, StructType):
-            fields.append(StructField(f.name, _merge_struct(f.dataType, n.dataType, destructive, additive), True))
-        elif n.dataType != f.dataType:
-            if _widens(f.dataType, n.dataType):
-                fields.append(n if additive else f)
-            else:
-                fields.append(n if destructive else f)
         else:
-            fields.append(f)
+            fields.append(StructField(f.name, _merge_type(f.dataType, n.dataType, destructive, additive), True))
     if additive:
         have = {f.name.lower() for f in current.fields}
         fields.extend(f for f in new.fields if f.name.lower() not in have)
     return StructType(fields)
 
 
+def _merge_type(old: DataType, new: DataType, destructive: bool, additive: bool) -> DataType:
+    if isinstance(old, StructType) and isinstance(new, StructType):
+        return _merge_struct(old, new, destructive, additive)
+    if parts := _parts(old, new):
+        merged = _merge_type(parts[1], parts[2], destructive, additive)
+        return ArrayType(merged, True) if isinstance(old, ArrayType) else MapType(old.keyType, merged, True)
+    return new if (additive if _widens(old, new) else destructive) else old
+
+
 def evolve_and_append(
     stored: DataFrame,
     batch: DataFrame,
