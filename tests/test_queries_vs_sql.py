@@ -9,13 +9,16 @@ import pytest
 
 from tests.oracle import compare
 from tidemark.plans import (
+    activity_jobs,
     audit_jobs,
+    dependency_jobs,
     diff_jobs,
     history_jobs,
     interval_jobs,
     macro_jobs,
     metric_jobs,
     model_jobs,
+    preview_jobs,
     restatement_jobs,
     table_jobs,
 )
@@ -75,6 +78,11 @@ JOBS = {
     "orders_per_day_spine": macro_jobs.orders_per_day_spine,
     "metric_total_ordered_items": metric_jobs.metric_total_ordered_items,
     "metric_items_per_order": metric_jobs.metric_items_per_order,
+    "metric_join_path": metric_jobs.metric_join_path,
+    "run_plan": dependency_jobs.run_plan,
+    "request_archive": activity_jobs.request_archive,
+    "order_app_usage": activity_jobs.order_app_usage,
+    "revenue_change_preview": preview_jobs.revenue_change_preview,
     "metric_multi_fact": metric_jobs.metric_multi_fact,
     "partitioned_table_write": table_jobs.partitioned_table_write,
     "clone_table": table_jobs.clone_table,

@@ -410,9 +410,10 @@ def duplicate_rows_audit(name: str, key: str, blocking: bool = True) -> Audit:
 def audit_report(df: DataFrame, audits: Sequence[Audit]) -> DataFrame:
     """Violation count of every audit, computed in **one** pass over ``df``.
 
-    Returns ``audit_name, blocking, violations``; pair with :func:`enforce`.
+    Returns ``audit_name, blocking, violations``; pair with :func:`enforce`. An empty
+    table has no violations, also where an aggregate of it is NULL.
     """
-    wide = df.agg(*[a.count.cast("bigint").alias(f"__a{i}") for i, a in enumerate(audits)])
+    wide = df.agg(*[F.coalesce(a.count, F.lit(0)).cast("bigint").alias(f"__a{i}") for i, a in enumerate(audits)])
     parts = ", ".join(
         f"'{a.name}', {'true' if a.blocking else 'false'}, `__a{i}`" for i, a in enumerate(audits)
     )

@@ -124,3 +124,20 @@ def running_max(
         .withColumn(out, F.greatest("__in", "__carry"))
         .drop("__b", "__v", "__in", "__carry")
     )
+
+
+def running_sum(
+    df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], bucket_of: str, width: int, value: Column | str, out: str
+) -> DataFrame:
+    """Add ``out`` = sum of ``value`` over rows up to this one within ``keys``.
+
+    Rows are ordered by ``order_cols``, of which ``bucket_of`` is the first; rows that are
+    equal in them are summed up in any order.
+    """
+    b = df.withColumn("__b", _bucket(bucket_of, width)).withColumn("__v", F.col(value) if isinstance(value, str) else value)
+    rows = Window.unboundedPreceding, Window.currentRow
+    b = b.withColumn("__in", F.sum("__v").over(Window.partitionBy(*keys, "__b").orderBy(*order_cols).rowsBetween(*rows)))
+    summary = b.groupBy(*keys, "__b").agg(F.sum("__v").alias("__bv"))
+    earlier = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(*keys, "__b", F.coalesce(F.sum("__bv").over(earlier), F.lit(0)).alias("__carry"))
+    return b.join(summary, [*keys, "__b"], "left").withColumn(out, F.col("__in") + F.col("__carry")).drop("__b", "__v", "__in", "__carry")

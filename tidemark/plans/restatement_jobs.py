@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.intervals import DAY_MS
+from tidemark.operators.dependencies import restated_ranges
+from tidemark.operators.intervals import DAY_MS, align_interval
 from tidemark.plans import restaurant as R
 from tidemark.plans.model_jobs import load_order_item_fact, order_versions, stage_sources, visible_orders_latest
 from tidemark.sources.tables import Sources
@@ -47,7 +48,8 @@ def restate_downstream_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     The daily table is first loaded from what each day's run could see. Lifetime revenue
     depends on its own past, so it is computed anew from March to the end of the year:
-    from the stored totals of the day before and the restated daily rows. Earlier days
+    from the stored totals of the day before and the restated daily rows. Both ranges
+    follow from the request and from how the tables depend on each other. Earlier days
     stay as they are. Restated ranges leave the recorded coverage and come back to it.
     """
     src = Sources(spark, sf_dir)
@@ -66,11 +68,18 @@ def restate_downstream_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
     wh.overwrite_from(lifetime, wh.read("lifetime_before"), ["event_date"])
     record(lifetime, start, end)
 
-    record(daily, first, last, removed=True)
-    record(lifetime, first, end, removed=True)
+    tables = spark.createDataFrame([(daily, daily, "day", False), (lifetime, lifetime, "day", True)], "name string, model string, unit string, cumulative boolean")
+    request = spark.createDataFrame([(daily, *align_interval(first, last, "day"))], "name string, start_ts long, end_ts long")
+    edges = spark.createDataFrame([(daily, lifetime)], "parent string, child string")
+    ranges = restated_ranges(tables, request, edges, now=date_to_epoch_ms(end) + DAY_MS).collect()
+    days = {r.name: [dt.date(1970, 1, 1) + dt.timedelta(milliseconds=ms) for ms in (r.restate_start, r.restate_end - DAY_MS)] for r in ranges}
+    for table, (since, until) in days.items():
+        record(table, since, until, removed=True)
+    first, last = days[daily]
     march = R.customer_revenue_by_day(staged.orders, staged.lines, staged.prices, first, last)
     wh.replace_range(daily, march, "event_date", first, last)
     record(daily, first, last)
+    first, end = days[lifetime]
     carried = wh.read(lifetime).filter(F.col("event_date") == F.lit(first - dt.timedelta(days=1)))
     since = _without_nulls(wh.read(daily)).filter(F.col("event_date") >= F.lit(first))
     wh.replace_range(lifetime, R.running_totals(carried.unionByName(since), end), "event_date", first, end)
@@ -113,7 +122,8 @@ def dish_sales_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
     wh.overwrite_from(table, sales(seen, R.CALENDAR_START, R.CALENDAR_END), ["month_start"])
     record(R.CALENDAR_START, R.CALENDAR_END)
 
-    start, end = dt.date(2024, 3, 20).replace(day=1), dt.date(2024, 5, 1) - dt.timedelta(days=1)
+    months = align_interval(dt.date(2024, 3, 20), dt.date(2024, 4, 5), "month", expand=True)
+    start, end = (dt.date(1970, 1, 1) + dt.timedelta(milliseconds=ms) for ms in (months[0], months[1] - DAY_MS))
     record(start, end, removed=True)
     wh.replace_range(table, sales(staged.orders, start, end), "month_start", start, end)
     record(start, end)
