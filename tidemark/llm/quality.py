@@ -21,7 +21,7 @@ WINDOW = 3
 RULES: dict[str, tuple[str, float, float]] = {
     "symbols": ("n_symbols / n_words", 0.05, 0.1),
     "capitals": ("if(n_letters >= 50, n_capitals / n_letters, null)", 0.15, 0.4),
-    "other_characters": ("1 - n_letters / word_chars", 0.08, 0.1),
+    "other_characters": ("1 - (n_letters + n_digits) / word_chars", 0.08, 0.1),
     "word_length": ("abs(word_chars / n_words - 6.5)", 2.5, 3.5),
     "repeated_words": ("n_repeat_words / n_words", 0.1, 0.3),
     "repeated_lines": ("if(n_lines >= 4, n_dup_lines / n_lines, null)", 0.1, 0.3),
@@ -31,7 +31,8 @@ RULES: dict[str, tuple[str, float, float]] = {
 def with_measures(docs: DataFrame, keep: Sequence[str] = ("*",)) -> DataFrame:
     """The columns ``keep`` as the struct ``row`` beside what the rules need to know of its text.
 
-    ``n_words``; ``word_chars``, the characters in words; ``n_letters``, ``n_capitals``;
+    ``n_words``; ``word_chars``, the characters in words; ``n_letters``, ``n_digits``,
+    ``n_capitals``;
     ``n_symbols`` of SYMBOLS; ``n_lines`` with a word, and ``n_dup_lines`` that equal an
     earlier one; ``n_repeat_words``, the words in windows of three words that occur
     twice or more in the text, the first occurrence included. All are long.
@@ -56,6 +57,7 @@ def with_measures(docs: DataFrame, keep: Sequence[str] = ("*",)) -> DataFrame:
         F.size("words").alias("n_words"),
         F.length(F.array_join("words", "")).alias("word_chars"),
         count_of(r"\p{L}").alias("n_letters"),
+        count_of(r"\p{N}").alias("n_digits"),
         count_of(r"\p{Lu}").alias("n_capitals"),
         count_of(SYMBOLS).alias("n_symbols"),
         F.size("lines").alias("n_lines"),
