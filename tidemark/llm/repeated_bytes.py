@@ -37,7 +37,7 @@ def without_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
     if length < 2 * GRAM:
         raise ValueError(f"strings must have at least {2 * GRAM} bytes")
     data, doc_id = text_bytes(), F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
-    texts = docs.select(doc_id.alias("id"), F.hash(data).alias("mark"), data.alias("text"))
+    texts = docs.select(doc_id.alias("id"), F.xxhash64(data).alias("mark"), data.alias("text"))
 
     def file(id_: int, mark: int, text: bytes) -> tuple | None:
         if len(text) < length:

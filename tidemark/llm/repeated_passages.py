@@ -66,7 +66,7 @@ def without_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     if length < PERIOD:
         raise ValueError(f"passages must have at least {PERIOD} words")
     data = text_bytes()
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.hash(data).alias("mark"), data.alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64(data).alias("mark"), data.alias("text"))
     known = texts.where("id is not null")
 
     def short(id_: int, text: bytes) -> tuple | None:

@@ -32,7 +32,7 @@ PLACE_BITS = 21
 # about 100 MB at most; the strings of larger ones are grouped as rows, each of which
 # moves more bytes than its share of a text.
 TOGETHER = 10_000
-RUNS = "gram long, name long, at long, strings long, id long, mark int"
+RUNS = "gram long, name long, at long, strings long, id long, mark long"
 DOC = ["id", "mark"]
 
 
@@ -133,18 +133,18 @@ def repeated_spans(
         same = (np.full(len(names), value) for value in (gram, name, settled, id_, mark, at))
         return names, np.arange(len(names)), *same
 
-    columns = "gram long, name long, kinds long, settled boolean, id long, mark int, at long, tokens binary"
+    columns = "gram long, name long, kinds long, settled boolean, id long, mark long, at long, tokens binary"
     members = stored(map_rows(texts.join(listed, DOC).select(*DOC, "text", "runs"), with_tokens, columns), "open-runs")
     small = members.where(F.col("kinds") <= TOGETHER).groupBy("gram")
     small = small.agg(F.collect_list(F.struct("gram", "name", "settled", *DOC, "at", "tokens")).alias("members")).select("members")
     large = members.where(F.col("kinds") > TOGETHER).select("gram", "name", "settled", *DOC, "at", "tokens")
-    run = "gram long, name long, settled boolean, id long, mark int, at long"
+    run = "gram long, name long, settled boolean, id long, mark long, at long"
     single = stored(map_arrays(large, strings, f"string long, start long, {run}"), "strings")
     known = single.groupBy("gram", "string").agg(F.count("*").alias("n"), F.min("id").alias("low")).where("n > 1")
     repeat = F.col("id") > F.col("low") if later_only else ~F.col("settled")
     place = ["gram", "name", *DOC, "at", "start"]
     alone = single.join(known, ["gram", "string"]).where(repeat).select(*place, (F.col("start") + length).alias("end"))
-    found = map_rows(small, refined, "gram long, name long, id long, mark int, at long, start long, end long").union(alone)
+    found = map_rows(small, refined, "gram long, name long, id long, mark long, at long, start long, end long").union(alone)
     if later_only:
         same = ["gram", "name", "id"]
         hits = found.groupBy(*same).agg(F.collect_set(F.struct("start", "end")).alias("hits"))
