@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -240,10 +241,55 @@ def test_url_rules_listed_and_mined(spark):
 def test_rules_need_as_many_pages_in_large_tables(spark):
     url = F.when(F.col("id") < 20, "http://win.rare.org/").when(F.col("id") < 39, "http://win.rarer.org/").otherwise("http://news.org/")
     labelled = spark.range(40_000).select(url.alias("url"), (F.col("id") < 39).alias("bad"))
-    tokens = {tuple(r.tokens) for r in mine_rules(labelled).collect()}
-    assert ("rare",) in tokens
-    assert not any("rarer" in t for t in tokens)
-    assert mine_rules(labelled.where("id < 19")).count() == 0
+    rules, items = mine_rules(labelled)
+    item = {r.token: r.item for r in items.collect()}
+    assert (item["rare"],) in {tuple(r.items) for r in rules.collect()}
+    assert "rarer" not in item
+    assert mine_rules(labelled.where("id < 19"))[0].count() == 0
+
+
+def test_mined_rules_equal_a_plain_search_over_all_token_sets(spark):
+    rng = random.Random(4)
+    names = "abcdefg"
+    pages = [(set(rng.sample(names, rng.randint(1, 4))), rng.random()) for _ in range(400)]
+    pages = [(tokens | ({"h"} if "g" in tokens else set()), chance < (0.95 if {"a", "b"} <= tokens or "h" in tokens else 0.2)) for tokens, chance in pages]
+    url = lambda tokens: f"x://{'.'.join(sorted(tokens))}/"
+    rules = []
+    for size in range(1, 6):
+        for some in map(set, combinations(names + "h", size)):
+            labels = [bad for tokens, bad in pages if some <= tokens]
+            if sum(labels) >= 20 and sum(labels) >= 0.8 * len(labels):
+                rules.append(some)
+    asked = [set(some) for size in range(1, 5) for some in combinations(names + "h", size)]
+    table = spark.createDataFrame([(i, url(tokens)) for i, tokens in enumerate(asked)], "page_id long, url string")
+    found = url_verdicts(table, [], spark.createDataFrame([(url(tokens), bad) for tokens, bad in pages], "url string, bad boolean"))
+    want = {i for i, tokens in enumerate(asked) if any(rule <= tokens for rule in rules)}
+    assert {r.page_id for r in found.where("verdict = 'block'").collect()} == want and 0 < len(want) < len(asked)
+
+
+def test_many_equal_urls_of_many_tokens(spark):
+    long_url = "http://" + "/".join(f"part{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(40))
+    labelled = spark.createDataFrame([(long_url, True)] * 20 + [("http://news.org/", False)] * 30, "url string, bad boolean")
+    rules, items = mine_rules(labelled)
+    assert rules.count() == 1 and items.count() == 40
+
+
+def test_tiling_of_repeated_words():
+    passage, text = np.ones(100, dtype=np.uint64), np.ones(20_000, dtype=np.uint64)
+    assert tile(passage, text, 5) == [(0, 0, 100)]
+    mixed = np.array([1, 2] * 50 + [3] * 100, dtype=np.uint64)
+    assert sum(length for *_, length in tile(mixed, np.concatenate((text, mixed[::-1])), 5)) == 199
+
+
+def test_clean_texts_are_kept(spark, medium):
+    """All documents labelled good that pass the base check, and those with made-up phone and card numbers."""
+    docs = spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "text")
+    text = " ".join(f"Please call number {i} of our list, the office is open today." for i in "abcdefgh")
+    numbers = spark.createDataFrame([(-1, f"{text} +49 30 1234567, 4111 1111 1111 1111, 4000 0000 0000 0002.")], docs.schema)
+    labels = spark.read.parquet(f"{medium}/labels.parquet").select("doc_id", "quality")
+    rows = judged(docs.union(numbers), keep=["doc_id"]).where("not base_failed").select("row.doc_id", "kept")
+    found = {(r.quality, r.kept) for r in rows.join(labels, "doc_id", "left").where("quality is not null or doc_id = -1").distinct().collect()}
+    assert (1, False) not in found and (None, False) not in found and (0, True) not in found
 
 
 def test_stages_keep_the_columns_of_documents(spark, medium, tokenizers):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from functools import reduce
 
@@ -29,30 +29,42 @@ def tile(passage: np.ndarray, text: np.ndarray, least: int) -> list[tuple[int, i
     free_passage, free_text = np.ones(len(passage), dtype=bool), np.ones(len(text), dtype=bool)
     tiles: list[tuple[int, int, int]] = []
 
-    def matches(length: int) -> list[tuple[int, int]]:
+    def free_windows(length: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Starts and hashes of the windows in the passage and in the text that no tile touches."""
         found = []
         for tokens, free in ((passage, free_passage), (text, free_text)):
             taken = np.concatenate(([0], np.cumsum(~free)))
             at = np.flatnonzero(taken[length:] == taken[:-length]) if len(tokens) >= length else np.array([], dtype=int)
             found.append((at, WindowHashes(tokens).all(length)[at]))
-        (of_passage, left), (of_text, right) = found
-        places = defaultdict(list)
-        for at, mark in zip(of_text[np.isin(right, left)].tolist(), right[np.isin(right, left)].tolist(), strict=True):
-            places[mark].append(at)
-        pairs = ((p, t) for p, mark in zip(of_passage.tolist(), left.tolist(), strict=True) for t in places.get(mark, ()))
-        return [(p, t) for p, t in pairs if np.array_equal(passage[p : p + length], text[t : t + length])]
+        return found
+
+    def meet(length: int) -> bool:
+        (_, left), (_, right) = free_windows(length)
+        return bool(np.isin(left, right).any())
+
+    def mark(length: int) -> None:
+        """Make tiles of the matches, each at the first place that is still free."""
+        (of_passage, left), (of_text, right) = free_windows(length)
+        shared = np.isin(right, left)
+        places = defaultdict(deque)
+        for at, window in zip(of_text[shared].tolist(), right[shared].tolist(), strict=True):
+            places[window].append(at)
+        for p, window in zip(of_passage.tolist(), left.tolist(), strict=True):
+            waiting = places.get(window)
+            while waiting and free_passage[p : p + length].all():
+                t = waiting.popleft()  # a place is used up here, or was taken by another tile
+                if free_text[t : t + length].all() and np.array_equal(passage[p : p + length], text[t : t + length]):
+                    free_passage[p : p + length] = free_text[t : t + length] = False
+                    tiles.append((p, t, length))
 
     most = min(len(passage), len(text))
-    while most >= least and matches(least):
+    while most >= least and meet(least):
         low, high = least, most
         while low < high:
             middle = (low + high + 1) // 2
-            low, high = (middle, high) if matches(middle) else (low, middle - 1)
-        for p, t in matches(low):
-            if free_passage[p : p + low].all() and free_text[t : t + low].all():
-                free_passage[p : p + low] = free_text[t : t + low] = False
-                tiles.append((p, t, low))
-        most = low
+            low, high = (middle, high) if meet(middle) else (low, middle - 1)
+        mark(low)
+        most = low - 1  # all matches of this length are tiles now, or overlap one
     return tiles
 
 

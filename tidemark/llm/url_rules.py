@@ -45,40 +45,53 @@ def url_tokens(url: str | Column) -> Column:
     return F.array_distinct(F.filter(words, lambda word: word.rlike(r"\p{L}")))
 
 
-def mine_rules(labelled: DataFrame, least_pages: int = 20, confidence: float = 0.8) -> DataFrame:
-    """Sets of url tokens that go with bad pages: ``key, tokens, confidence``.
+def token_items(words: DataFrame, least_pages: int) -> DataFrame:
+    """``token, item`` of the tokens that at least ``least_pages`` bad pages have.
 
-    ``labelled`` has ``url`` and ``bad``. FP-growth finds the sets of tokens that at
+    Tokens that the same pages have are one item, named after the first of them. So many
+    pages of one form, whose urls share any number of tokens, are a single item to mine,
+    not all subsets of these tokens.
+    """
+    pages = {"x": F.bit_xor(F.xxhash64("page")), "y": F.bit_xor(F.xxhash64(F.lit(1), "page")), "n": F.count("*"), "bad": F.count_if("bad")}
+    often = words.groupBy("token").agg(*(value.alias(name) for name, value in pages.items())).where(F.col("bad") >= least_pages)
+    items = often.groupBy(*pages).agg(F.min("token").alias("item"), F.collect_list("token").alias("tokens"))
+    return items.select(F.explode("tokens").alias("token"), "item")
+
+
+def mine_rules(labelled: DataFrame, least_pages: int = 20, confidence: float = 0.8) -> tuple[DataFrame, DataFrame]:
+    """Sets of items that go with bad pages (``key, items, confidence``), and ``token, item``.
+
+    ``labelled`` has ``url`` and ``bad``. FP-growth finds the sets of items that at
     least ``least_pages`` have together with the label, however many pages are labelled;
-    a set becomes a rule if ``confidence`` of all pages that have it are bad. Only tokens
-    that so many bad pages have can be in a rule, so the others are left out before.
-    ``key`` is the rule's rarest token, under which it is indexed.
+    a set becomes a rule if ``confidence`` of all pages that have it are bad. A url has an
+    item if it has one of its tokens, as each of them alone would make the same rule.
+    ``key`` is the rule's rarest item, under which it is indexed.
     """
     known = labelled.where("url is not null and bad is not null")
     pages = stored(known.select(F.monotonically_increasing_id().alias("page"), "bad", url_tokens("url").alias("tokens")), "labelled")
     words = pages.select("page", "bad", F.explode("tokens").alias("token"))
-    often = words.where("bad").groupBy("token").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages).select("token")
-    baskets = words.join(often, "token").groupBy("page", "bad").agg(F.collect_list("token").alias("tokens"))
+    items = stored(token_items(words, least_pages), "url-items")
     label = F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array())
-    baskets = stored(baskets.select(F.concat("tokens", label).alias("items")), "baskets")
+    baskets = words.join(items, "token").groupBy("page", "bad").agg(F.collect_set("item").alias("items"))
+    baskets = stored(baskets.select(F.concat("items", label).alias("items")), "baskets")
     # The share is rounded up to a number of pages; half a page less keeps it from being one more.
     support = (least_pages - 0.5) / max(baskets.count(), least_pages)
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
     rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD))).select(
-        F.sort_array("antecedent").alias("tokens"), "confidence"
+        F.sort_array("antecedent").alias("items"), "confidence"
     )
-    single = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    rare = rules.select("tokens", F.explode("tokens").alias("token")).join(single, "token")
-    keys = rare.groupBy("tokens").agg(F.min_by("token", F.struct("freq", "token")).alias("key"))
-    return rules.join(keys, "tokens").select("key", "tokens", "confidence")
+    single = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), "freq")
+    rare = rules.select("items", F.explode("items").alias("item")).join(single, "item")
+    keys = rare.groupBy("items").agg(F.min_by("item", F.struct("freq", "item")).alias("key"))
+    return rules.join(keys, "items").select("key", "items", "confidence"), items
 
 
 def url_verdicts(pages: DataFrame, rules: Sequence[tuple[str, str, str]], labelled: DataFrame) -> DataFrame:
     """``page_id, host, path, rule, verdict`` of every row of ``pages``.
 
     The longest listed rule that fits decides. Urls that none fits are blocked if they
-    have all tokens of a mined rule, and allowed otherwise. Mined rules are found by an
-    inverted index: a url's tokens are joined to the rules' rarest ones, and only rules
+    have all items of a mined rule, and allowed otherwise. Mined rules are found by an
+    inverted index: a url's items are joined to the rules' rarest ones, and only rules
     that are met there are compared in full.
 
     A null url has an empty host and path, fits nothing and is allowed. Null page_ids
@@ -88,10 +101,12 @@ def url_verdicts(pages: DataFrame, rules: Sequence[tuple[str, str, str]], labell
     host, path = host_and_path("url")
     judged = pages.select("page_id", F.col("url").cast("string").alias("url")).withColumns({"host": host, "path": path})
     judged = judged.withColumn("listed", listed_rule(rules, F.col("host"), F.col("path")))
-    mined = stored(mine_rules(labelled), "url-rules").select("key", F.col("tokens").alias("needed"))
+    rules_mined, items = mine_rules(labelled)
+    mined = stored(rules_mined, "url-rules").select("key", F.col("items").alias("needed"))
     open_urls = judged.where("listed is null and url is not null").select("url").distinct()
-    tokens = open_urls.withColumn("tokens", url_tokens("url")).select("url", "tokens", F.explode("tokens").alias("key"))
-    blocked = tokens.join(mined, "key").where(F.size(F.array_except("needed", "tokens")) == 0).select("url").distinct()
+    tokens = open_urls.select("url", F.explode(url_tokens("url")).alias("token")).join(items, "token")
+    held = tokens.groupBy("url").agg(F.collect_set("item").alias("items")).select("url", "items", F.explode("items").alias("key"))
+    blocked = held.join(mined, "key").where(F.size(F.array_except("needed", "items")) == 0).select("url").distinct()
     found = judged.join(blocked.withColumn("mined", F.lit("block")), "url", "left")
     verdict = F.coalesce("listed.verdict", "mined", F.lit("allow"))
     return found.select("page_id", "host", "path", F.col("listed.rule").alias("rule"), verdict.alias("verdict"))
