@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,30 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/tidemark-llm/{name}-{uuid.uuid4().hex}"
 
 
+_noted: ContextVar[list[str] | None] = ContextVar("noted", default=None)
+
+
+@contextmanager
+def noting_folders(folders: list[str]) -> Iterator[None]:
+    """Add the folders that ``stored`` writes meanwhile to ``folders``."""
+    token = _noted.set(folders)
+    try:
+        yield
+    finally:
+        _noted.reset(token)
+
+
+def free_folders(spark: SparkSession, folders: list[str], needed: DataFrame) -> None:
+    """Delete the noted ``folders`` that ``needed`` isn't read from, and take them off the list."""
+    read = needed.inputFiles()
+    for folder in list(folders):
+        name = folder.rsplit("/", 1)[-1]
+        if not any(f"/{name}/" in file for file in read):
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+            folders.remove(folder)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back.
 
@@ -32,6 +58,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     executor costs no more than the tasks it was running.
     """
     path = new_folder(df.sparkSession, name)
+    if (noted := _noted.get()) is not None:
+        noted.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
