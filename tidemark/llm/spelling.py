@@ -26,7 +26,7 @@ _group = np.array([FREQUENT.find(c) if c in FREQUENT else len(FREQUENT) + c % OT
 SHARD_WORDS = 20_000
 BUCKET = 32  # words below a trie node that are compared directly
 WIDE = 64  # letters of the words that are compared as rows of an array
-PAIRS = 1_000_000
+PAIRS = 250_000
 
 
 def gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
@@ -49,7 +49,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for text in batch.column(0):
                 found.update(RUN.findall(text.as_py()))
-                if len(found) > 200_000:
+                if len(found) > 100_000:
                     yield counted(found)
                     found.clear()
         yield counted(found)
@@ -238,7 +238,7 @@ def near_words(words: DataFrame) -> DataFrame:
     first = np.frombuffer(b"".join(bytes(row.key) for row in starts), np.uint8).reshape(-1, GROUPS).astype(np.int64)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in gathered(batches, 100_000):  # a search costs little more for many words than for few
+        for batch in gathered(batches, 50_000):  # a search costs little more for many words than for few
             asked = np.minimum(letter_counts([w.encode("latin-1") for w in batch.column(0).to_pylist()]), 255)
             who, shard = reachable(first, asked)
             sent = pa.table([batch.column(0).take(pa.array(who)), pa.array(parts[shard], pa.int32())], names=["word", "part"])
@@ -246,7 +246,10 @@ def near_words(words: DataFrame) -> DataFrame:
 
     def search(held: pa.Table, asked: pa.Table) -> pa.Table:
         shard = Shard([w.encode("latin-1") for w in held["word"].to_pylist()], held["n"].to_numpy())
-        queries = asked["word"].to_pylist()
+        some = (asked["word"].slice(at, 50_000).to_pylist() for at in range(0, max(1, asked.num_rows), 50_000))
+        return pa.concat_tables([best_of(shard, queries) for queries in some])
+
+    def best_of(shard: Shard, queries: list[str]) -> pa.Table:
         who, found = shard.near([w.encode("latin-1") for w in queries])
         best = np.lexsort((shard.rank[found], -shard.n[found], who))
         who, found = who[best], found[best]
