@@ -525,7 +525,7 @@ def order_upsert_by_key(spark: SparkSession, sf_dir: str, batches: int | None =
     """
     orders = Sources(spark, sf_dir).dine_orders
     arrivals = latest_by(orders.withColumn("arrival_day", F.to_date("loaded_at")), ["id", "arrival_day"], ["loaded_at"])
-    table = MergedTable(Warehouse.scratch(spark), "orders_current", arrivals.schema, ["id"], "loaded_at", "arrival_day")
+    table = MergedTable(Warehouse.scratch(spark), "orders_current", arrivals.schema, ["id"], ["loaded_at"], "arrival_day")
     for i, batch in enumerate(table.write(arrivals)[:batches], start=1):
         table.publish([batch])
         if i % fold_every == 0:

@@ -13,24 +13,24 @@ from tidemark.sources.warehouse import Warehouse
 class MergedTable:
     """View ``name`` over a base table and the deltas published since it was written.
 
-    Per key the row with the greatest ``order`` column wins, so publishing a delta again,
-    or late, changes nothing that is newer. A delta is one partition of rows, written
+    Per key the row with the greatest ``order`` columns (NULL lowest) wins, so publishing a
+    delta again, or late, changes nothing that is newer. A delta is one partition of rows, written
     before it is published; publishing is a catalog statement and rewrites no stored row.
     ``fold`` writes base and deltas into a new base.
     """
 
-    def __init__(self, wh: Warehouse, name: str, schema: StructType, key: Sequence[str], order: str, delta: str):
+    def __init__(self, wh: Warehouse, name: str, schema: StructType, key: Sequence[str], order: Sequence[str], delta: str):
         self.wh, self.name, self.delta = wh, name, delta
         self.columns = [c for c in schema.names if c != delta]
         self.base, self.deltas = f"{name}__base", f"{name}__deltas"
-        if not wh.exists(self.deltas):
+        if not wh.exists(self.base):
             wh.create_table(self.deltas, schema, [delta])
             wh.replace_versioned(self.base, wh.read(self.deltas).select(*self.columns))
-        columns = ", ".join(f"`{c}`" for c in self.columns)
+        columns, newest = (", ".join(f"`{c}`" for c in names) for names in (self.columns, order))
         wh.spark.sql(
             f"""CREATE OR REPLACE VIEW {wh.name(name)} AS
             SELECT newest.* FROM (
-                SELECT max_by(struct({columns}), `{order}`) AS newest
+                SELECT max_by(struct({columns}), struct({newest})) AS newest
                 FROM (SELECT {columns} FROM {wh.name(self.base)} UNION ALL SELECT {columns} FROM {wh.name(self.deltas)})
                 GROUP BY {", ".join(f"`{c}`" for c in key)})"""
         )

@@ -13,12 +13,16 @@ from concurrent.futures import Future
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from tidemark.functions.macros import latest_by
 from tidemark.functions.timevars import epoch_ms_to_ntz, ntz_to_epoch_ms
-from tidemark.operators.incremental import upsert_latest
 from tidemark.operators.ordered import auto_bucket_width, running_max
+from tidemark.sources.merged import MergedTable
 from tidemark.sources.warehouse import Warehouse
 
+DELTA = "_delta"  # partition column of the rows that a micro-batch wrote
+
 
 def checkpoint_location(wh: Warehouse, name: str) -> str:
     return f"{wh.location}/_checkpoints/{name}"
@@ -32,22 +36,31 @@ def upsert_stream(
     order: Sequence[str],
     checkpoint: str | None = None,
     available_now: bool = True,
+    fold_after: int = 40,
 ):
     """Merge every micro-batch into ``table``: per key the row with the greatest ``order`` wins.
 
-    A stored row newer than a batch row is never replaced, so replaying a batch after
-    a restart changes nothing. Returns the finished (or running) streaming query.
+    A micro-batch writes only its own rows, as a delta that readers merge with the stored
+    rows (see :class:`MergedTable`); once ``fold_after`` deltas have gathered they become
+    part of the stored rows. A delta is named after its query and batch, and a stored row
+    newer than a batch row is never replaced, so replaying a batch after a restart changes
+    nothing. Returns the finished (or running) streaming query.
     """
+    merged = MergedTable(wh, table, StructType([*stream.schema.fields, StructField(DELTA, StringType())]), unique_key, order, DELTA)
+    query: Future = Future()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        target = wh.read(table) if wh.exists(table) else None
-        wh.replace_versioned(table, upsert_latest(target, batch, unique_key, order), keep_versions=2)
+        newest = latest_by(batch, list(unique_key), list(order))
+        merged.publish(merged.write(newest.withColumn(DELTA, F.lit(f"{query.result().id}-{batch_id}"))))
+        if len(wh.partitions(merged.deltas)) >= fold_after:
+            merged.fold()
 
     writer = stream.writeStream.foreachBatch(apply).option(
         "checkpointLocation", checkpoint or checkpoint_location(wh, table)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    query.set_result(writer.start())
+    return query.result()
 
 
 def windowed_counts(stream: DataFrame, ts: str, window: str, lateness: str, aggs: Sequence[Column]) -> DataFrame:
