@@ -11,6 +11,8 @@ from tests.oracle import compare
 from tidemark.plans import (
     activity_jobs,
     audit_jobs,
+    change_jobs,
+    dashboard_jobs,
     dependency_jobs,
     diff_jobs,
     history_jobs,
@@ -82,6 +84,8 @@ JOBS = {
     "run_plan": dependency_jobs.run_plan,
     "request_archive": activity_jobs.request_archive,
     "order_app_usage": activity_jobs.order_app_usage,
+    "forward_only_change": change_jobs.forward_only_change,
+    "status_dashboard": dashboard_jobs.status_dashboard,
     "revenue_change_preview": preview_jobs.revenue_change_preview,
     "metric_multi_fact": metric_jobs.metric_multi_fact,
     "partitioned_table_write": table_jobs.partitioned_table_write,

@@ -43,6 +43,7 @@ def load_extracts(
     feed: DataFrame,
     table: str,
     merge: Callable[[DataFrame | None, DataFrame, object], DataFrame],
+    loads: int | None = None,
 ) -> DataFrame:
     """Merge every extract into ``table`` in extract order, one load per extract.
 
@@ -52,13 +53,13 @@ def load_extracts(
     closed rows, and repoints partitions; closed versions are never rewritten, so a
     load costs the size of the current versions, not of the whole history.
     Extracts already recorded in the ledger are skipped, so the job can be rerun after
-    a stop without applying an extract twice.
+    a stop without applying an extract twice. ``loads`` stops after that many extracts.
     """
     done = {
         r[0]
         for r in wh.ledger().filter(F.col("name") == table).select("start_ts").collect()
     }
-    for ts in extract_times(feed):
+    for ts in extract_times(feed)[:loads]:
         key = _epoch_ms(ts)
         if key in done:
             continue
@@ -84,23 +85,23 @@ def _by_time(prev, batch, ts, hard_deletes=False):
     )
 
 
-def marketing_scd2_by_time(spark: SparkSession, sf_dir: str) -> DataFrame:
+def marketing_scd2_by_time(spark: SparkSession, sf_dir: str, loads: int | None = None) -> DataFrame:
     """Marketing status history versioned by the source's updated_at, one load per extract."""
     wh = Warehouse.scratch(spark)
-    return load_extracts(wh, Sources(spark, sf_dir).marketing_feed, "marketing_history", _by_time)
+    return load_extracts(wh, Sources(spark, sf_dir).marketing_feed, "marketing_history", _by_time, loads)
 
 
-def scd2_hard_deletes(spark: SparkSession, sf_dir: str) -> DataFrame:
+def scd2_hard_deletes(spark: SparkSession, sf_dir: str, loads: int | None = None) -> DataFrame:
     """History by updated_at that also closes customers missing from an extract and
     reopens them when they return."""
     wh = Warehouse.scratch(spark)
     return load_extracts(
         wh, Sources(spark, sf_dir).marketing_feed, "marketing_history",
-        lambda p, b, ts: _by_time(p, b, ts, hard_deletes=True),
+        lambda p, b, ts: _by_time(p, b, ts, hard_deletes=True), loads,
     )
 
 
-def marketing_scd2_by_column(spark: SparkSession, sf_dir: str) -> DataFrame:
+def marketing_scd2_by_column(spark: SparkSession, sf_dir: str, loads: int | None = None) -> DataFrame:
     """History versioned when the status value changes, stamped with the extract time."""
     wh = Warehouse.scratch(spark)
 
@@ -109,7 +110,7 @@ def marketing_scd2_by_column(spark: SparkSession, sf_dir: str) -> DataFrame:
             prev, batch, ["customer_id"], ["status"], ts, batch_order=EXTRACT_ORDER, changes_only=True
         )
 
-    return load_extracts(wh, Sources(spark, sf_dir).marketing_feed, "marketing_history", merge)
+    return load_extracts(wh, Sources(spark, sf_dir).marketing_feed, "marketing_history", merge, loads)
 
 
 # ---------------------------------------------------------------- one-pass histories

@@ -183,7 +183,7 @@ def top_waiters(spark: SparkSession, sf_dir: str) -> DataFrame:
     return view
 
 
-def customer_revenue_lifetime(spark: SparkSession, sf_dir: str) -> DataFrame:
+def customer_revenue_lifetime(spark: SparkSession, sf_dir: str, end: dt.date = R.CALENDAR_END) -> DataFrame:
     """Lifetime revenue per customer and day, loaded one day at a time in order.
 
     Day D = the stored totals of day D-1 plus D's revenue, carrying idle customers
@@ -196,14 +196,14 @@ def customer_revenue_lifetime(spark: SparkSession, sf_dir: str) -> DataFrame:
     st = stage_sources(wh, Sources(spark, sf_dir))
     daily = R.revenue_by_day(
         st.orders.filter(F.col("customer_id").isNotNull()), st.lines, st.prices, "customer_id",
-        R.CALENDAR_START, R.CALENDAR_END,
+        R.CALENDAR_START, end,
     ).select("customer_id", F.coalesce("revenue", F.lit(0.0)).alias("revenue"), "event_date")
     wh.replace_versioned("stg_customer_day_revenue", cluster_by_day(daily))
     daily = wh.read("stg_customer_day_revenue")
     table = "customer_revenue_lifetime"
     wh.create_table(table, "customer_id bigint, revenue double, event_date date", ["event_date"])
     day = R.CALENDAR_START
-    while day <= R.CALENDAR_END:
+    while day <= end:
         prev = wh.read(table).filter(F.col("event_date") == F.lit(day - dt.timedelta(days=1)))
         inc = daily.filter(F.col("event_date") == F.lit(day))
         out = self_referencing_totals(prev, inc, ["customer_id"], "revenue", "event_date", day)

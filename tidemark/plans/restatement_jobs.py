@@ -11,6 +11,7 @@ from tidemark.operators.dependencies import restated_ranges
 from tidemark.operators.intervals import DAY_MS, align_interval
 from tidemark.plans import restaurant as R
 from tidemark.plans.model_jobs import load_order_item_fact, order_versions, stage_sources, visible_orders_latest
+from tidemark.sources.materialized import MaterializedView, files_state
 from tidemark.sources.tables import Sources
 from tidemark.sources.warehouse import Warehouse, date_to_epoch_ms
 
@@ -133,13 +134,13 @@ def dish_sales_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
 def dish_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Dishes of each month by units sold: a stored result of the order item fact.
 
-    It is refreshed after each load of the fact; readers see the old ranking until the
-    new one is written.
+    It is refreshed after each load that changed the fact or the menu; readers see the old
+    ranking until the new one is written.
     """
     src = Sources(spark, sf_dir)
     wh = Warehouse.scratch(spark)
 
-    def refresh() -> None:
+    def ranking() -> DataFrame:
         month = F.trunc(F.to_date("order_ds"), "month")
         sold = wh.read("order_item_fact").groupBy(month.alias("month_start"), "item_id").agg(
             F.sum(F.coalesce("quantity", F.lit(0))).alias("quantity")
@@ -149,8 +150,9 @@ def dish_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
         )
         place = F.rank().over(Window.partitionBy("month_start").orderBy(F.desc("quantity")))
         ranked = sold.join(names, ["month_start", "item_id"], "left").withColumn("sales_rank", place)
-        wh.replace_versioned("dish_ranking", ranked.select("month_start", "item_id", "name", "quantity", "sales_rank"))
+        return ranked.select("month_start", "item_id", "name", "quantity", "sales_rank")
 
     load_order_item_fact(wh, src)
-    refresh()
-    return wh.read("dish_ranking")
+    stored = MaterializedView(wh, "dish_ranking")
+    stored.refresh(files_state(wh.read("order_item_fact"), src.menu_prices), ranking)
+    return stored.read()

@@ -185,14 +185,17 @@ def replace_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     return I.replace_by_key(first, last, ["customer_id"], is_unique_key=True)
 
 
-def append_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Append each arrival day's requests to a table, in day order, without deduplication."""
+def append_requests(spark: SparkSession, sf_dir: str, loads: int | None = None) -> DataFrame:
+    """Append each arrival day's requests to a table, in day order, without deduplication.
+
+    ``loads`` stops after that many days.
+    """
     src = Sources(spark, sf_dir)
     wh = Warehouse.scratch(spark)
     log = src.request_log
     days = [r[0] for r in log.select(F.to_date("received_at").alias("d")).distinct().orderBy("d").collect()]
     wh.create_table("request_log", log.schema)
-    for day in days:
+    for day in days[:loads]:
         wh.append("request_log", log.filter(F.to_date("received_at") == F.lit(day)))
     return wh.read("request_log")
 

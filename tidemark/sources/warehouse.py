@@ -57,6 +57,12 @@ def _sql_literal(value) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _properties(properties: dict[str, str] | None) -> str:
+    if not properties:
+        return ""
+    return " TBLPROPERTIES (" + ", ".join(f"{_sql_literal(k)} = {_sql_literal(v)}" for k, v in properties.items()) + ")"
+
+
 class Warehouse:
     """Managed tables of one catalog database.
 
@@ -155,16 +161,17 @@ class Warehouse:
                 bucket += f" SORTED BY ({', '.join(f'`{c}`' for c in sorted_by)})"
             bucket += f" INTO {buckets or 8} BUCKETS"
         cmt = f" COMMENT {_sql_literal(comment)}" if comment else ""
-        props = ""
-        if properties:
-            props = " TBLPROPERTIES (" + ", ".join(
-                f"{_sql_literal(k)} = {_sql_literal(v)}" for k, v in properties.items()
-            ) + ")"
         ine = "IF NOT EXISTS " if if_not_exists else ""
         self.spark.sql(
-            f"CREATE TABLE {ine}{self.name(table)} ({_ddl_columns(schema)}) USING {fmt}{parts}{bucket}{cmt}{props}"
+            f"CREATE TABLE {ine}{self.name(table)} ({_ddl_columns(schema)}) USING {fmt}{parts}{bucket}{cmt}{_properties(properties)}"
         )
 
+    def add_columns(self, table: str, schema: StructType) -> None:
+        """Add the columns of ``schema`` that ``table`` lacks; stored rows have NULL there and aren't rewritten."""
+        missing = StructType([field for field in schema.fields if field.name not in self.columns(table)])
+        if missing.fields:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD COLUMNS ({_ddl_columns(missing)})")
+
     def _stage(self, df: DataFrame, partitioned_by: Sequence[str] = ()) -> str:
         stage = f"_stage_{uuid.uuid4().hex[:12]}"
         if partitioned_by:
@@ -393,13 +400,15 @@ class Warehouse:
         df: DataFrame,
         partitioned_by: Sequence[str] = (),
         keep_versions: int | None = None,
+        properties: dict[str, str] | None = None,
     ) -> str:
         """Full refresh: write a new physical version, then repoint the ``table`` view.
 
         Readers see the old version or the new one, never a partial table, and ``df``
         may read the current version of ``table`` (a self-reference). With
         ``keep_versions`` only that many of the newest versions written by this
-        warehouse object are kept; older ones it wrote are dropped.
+        warehouse object are kept; older ones it wrote are dropped. ``properties`` are set
+        on the view in the same step that repoints it.
         """
         versions = self._versions(table)
         physical = f"{table}__v{(versions[-1] + 1) if versions else 1}"
@@ -408,7 +417,7 @@ class Warehouse:
         if partitioned_by:
             writer = writer.partitionBy(*partitioned_by)
         writer.saveAsTable(self.name(physical))
-        self.publish(table, physical)
+        self.publish(table, physical, properties=properties)
         written = self._written.setdefault(table, [])
         written.append(physical)
         if keep_versions is not None:
@@ -416,14 +425,21 @@ class Warehouse:
                 self.drop_table(written.pop(0))
         return physical
 
-    def publish(self, view: str, physical: str, database: str | None = None) -> None:
+    def publish(
+        self, view: str, physical: str, database: str | None = None, properties: dict[str, str] | None = None
+    ) -> None:
         """Point view ``view`` (in ``database``, default this one) at a physical table."""
         db = database or self.database
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW `{db}`.`{view}` AS SELECT * FROM {self.name(physical)}"
+            f"CREATE OR REPLACE VIEW `{db}`.`{view}`{_properties(properties)} AS SELECT * FROM {self.name(physical)}"
         )
 
+    def property(self, table: str, key: str) -> str | None:
+        """A property of a table or view, or None."""
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect() if self.exists(table) else []
+        return next((r["value"] for r in rows if r["key"] == key), None)
+
     def current_version(self, table: str) -> str | None:
         versions = self._versions(table)
         return f"{table}__v{versions[-1]}" if versions else None
