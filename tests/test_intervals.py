@@ -83,3 +83,13 @@ def test_compact_and_missing_match_point_scan(spark, data_root, folder):
     want = ref.missing(expected, keys, IJ.WINDOW_START_MS, IJ.WINDOW_END_MS, DAY, lookback=2)
     got_missing = IJ.missing_intervals(spark, path)
     assert rows(got_missing) == Counter((k[0], k[1], s, e) for k, s, e in want)
+
+
+def test_interval_diff_of_many_crowded_ranges(spark):
+    ranges = [(str(i), "mn"[i % 2], (i * 37) % 90, (i * 37) % 90 + i % 7) for i in range(60)]
+    others = [("mno"[i % 3], (i * 53) % 80 + 5, (i * 53) % 80 + 5 + i % 4) for i in range(25)]
+    a = spark.createDataFrame(ranges, "id string, name string, start_ts bigint, end_ts bigint")
+    b = spark.createDataFrame(others * 3, "name string, start_ts bigint, end_ts bigint")
+    apart = [r for r in ranges if not any(n == r[1] and s < r[3] and r[2] < e for n, s, e in others)]
+    assert 0 < len(apart) < len(ranges)
+    assert rows(V.interval_diff(a, b, ["name"], bucket_width=10)) == Counter(apart)

@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tidemark.functions.macros import star
+from tidemark.functions.macros import optional_clause, star
 from tidemark.operators.intervals import DAY_MS, HOUR_MS, align_interval
 from tidemark.plans.python_models import run_python_model
 from tidemark.streaming.maintain import windowed_counts
@@ -48,3 +48,8 @@ def test_watermark_windows_count_each_window_once(spark):
     got = sorted((r["n"], r["errors"]) for r in spark.table("wm_counts").collect())
     assert got == [(3, 1), (3, 1), (3, 1)]
     assert not os.path.exists(out)
+
+
+def test_optional_clause_applies_only_when_asked(spark):
+    limited = [optional_clause(spark.range(5), flag, lambda df: df.where("id < 2")).count() for flag in (True, False)]
+    assert limited == [2, 5]

@@ -15,6 +15,7 @@ from tidemark.plans import (
     dashboard_jobs,
     dependency_jobs,
     diff_jobs,
+    guest_jobs,
     history_jobs,
     interval_jobs,
     macro_jobs,
@@ -84,6 +85,8 @@ JOBS = {
     "run_plan": dependency_jobs.run_plan,
     "request_archive": activity_jobs.request_archive,
     "order_app_usage": activity_jobs.order_app_usage,
+    "customer_retention": guest_jobs.customer_retention,
+    "dish_funnel": guest_jobs.dish_funnel,
     "forward_only_change": change_jobs.forward_only_change,
     "status_dashboard": dashboard_jobs.status_dashboard,
     "revenue_change_preview": preview_jobs.revenue_change_preview,

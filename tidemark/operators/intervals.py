@@ -107,8 +107,9 @@ def merge_intervals(
     start: str = "start_ts",
     end: str = "end_ts",
     bucket_width: int = DAY_MS,
+    touching: bool = True,
 ) -> DataFrame:
-    """Union of the ranges of each key: overlapping **and touching** ranges coalesce.
+    """Union of the ranges of each key: overlapping and (unless ``touching`` is false) touching ranges coalesce.
 
     A range starts a new merged range when its start is beyond the greatest end of all
     earlier ranges (ordered by start); each range then belongs to the latest such start,
@@ -118,9 +119,8 @@ def merge_intervals(
     r = df.select(*keys, start, end).dropDuplicates([*keys, start, end])
     order = [start, end]
     r = running_max(r, keys, order, start, bucket_width, end, "__prev_end", inclusive=False)
-    r = r.withColumn(
-        "__is_new", F.col("__prev_end").isNull() | (F.col(start) > F.col("__prev_end"))
-    )
+    apart = F.col(start) > F.col("__prev_end") if touching else F.col(start) >= F.col("__prev_end")
+    r = r.withColumn("__is_new", F.col("__prev_end").isNull() | apart)
     r = running_max(
         r, keys, order, start, bucket_width, F.when(F.col("__is_new"), F.col(start)), "__group", inclusive=True
     )
@@ -182,8 +182,10 @@ def overlapping(
 
     Overlap is strict (touching ranges do not overlap). Both sides are exploded into
     the time buckets they touch and joined on (keys, bucket), so each key's work is
-    split by time instead of comparing all pairs of the key.
+    split by time. The ranges of ``b`` are merged first: however many of them cover a
+    bucket, a row of ``a`` meets only as many as lie apart in it.
     """
+    b = merge_intervals(b, keys, start, end, bucket_width, touching=False)
     bb = b.select(*[F.col(k).alias(f"__b_{k}") for k in keys], F.col(start).alias("__bs"), F.col(end).alias("__be"))
     bb = _explode_buckets(bb.withColumnRenamed("__bs", "s").withColumnRenamed("__be", "e"), "s", "e", bucket_width)
     aa = _explode_buckets(a, start, end, bucket_width)
