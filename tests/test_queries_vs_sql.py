@@ -86,6 +86,7 @@ JOBS = {
     "request_archive": activity_jobs.request_archive,
     "order_app_usage": activity_jobs.order_app_usage,
     "customer_retention": guest_jobs.customer_retention,
+    "dish_pairs": guest_jobs.dish_pairs,
     "dish_funnel": guest_jobs.dish_funnel,
     "forward_only_change": change_jobs.forward_only_change,
     "status_dashboard": dashboard_jobs.status_dashboard,

@@ -1,4 +1,4 @@
-"""Jobs on guests' behaviour: who comes back, and which dishes lose them in the app."""
+"""Jobs on guests' behaviour: who comes back, what they order together, and which dishes lose them in the app."""
 
 from __future__ import annotations
 
@@ -64,3 +64,32 @@ def dish_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
     taps = Sources(spark, sf_dir).app_taps.dropDuplicates(["tap_id"])
     wh.replace_versioned("session_taps", with_session_start(taps, "device_id", "tapped_at", "tap_id"))
     return funnel(wh.read("session_taps"))
+
+
+def pairs_in_baskets(lines: DataFrame) -> DataFrame:
+    """Each pair of dishes that are ordered together, with how often and how much more than by chance.
+
+    ``lines`` have an ``order_id`` and an ``item_id``. An order's dishes are one set, at most
+    the menu long, from which its pairs are made without another shuffle.
+    """
+    baskets = lines.groupBy("order_id").agg(F.collect_set("item_id").alias("items"))
+    singles = baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("n"))
+    each = baskets.select("items", F.explode("items").alias("item_a"))
+    later = F.filter("items", lambda item: item > F.col("item_a"))
+    pairs = each.select("item_a", F.explode(later).alias("item_b")).groupBy("item_a", "item_b").agg(F.count("*").alias("n_together"))
+    counted = pairs.join(singles.select(F.col("item").alias("item_a"), F.col("n").alias("n_a")), "item_a").join(
+        singles.select(F.col("item").alias("item_b"), F.col("n").alias("n_b")), "item_b"
+    )
+    together, n_baskets = F.col("n_together"), baskets.agg(F.count("*")).scalar()
+    lift = together.cast("double") * n_baskets / (F.col("n_a").cast("double") * F.col("n_b"))
+    return counted.select(
+        "item_a", "item_b", "n_together", (together / F.col("n_a")).alias("confidence_ab"), (together / F.col("n_b")).alias("confidence_ba"), lift.alias("lift")
+    )
+
+
+def dish_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Dishes that are ordered together, for menu design and suggestions in the app."""
+    wh = Warehouse.scratch(spark)
+    lines = R.lines_distinct(Sources(spark, sf_dir).order_lines).where("quantity > 0")
+    wh.replace_versioned("basket_lines", lines.select("order_id", "item_id"))
+    return pairs_in_baskets(wh.read("basket_lines"))
