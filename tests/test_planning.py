@@ -38,6 +38,19 @@ def test_unready_days_reach_the_end_of_a_chain(spark):
     assert (5, 10) not in rows(with_descendants(unready, chain, among=only))
 
 
+def test_each_round_reads_stored_edges(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    chain = spark.createDataFrame([(i, i + 1) for i in range(1, 5)], "parent int, child int").mapInArrow(counted, "parent int, child int")
+    assert rows(with_descendants(spark.createDataFrame([(1,)], "model int"), chain)) == [(i,) for i in range(1, 6)]
+    assert computed.value == 4
+
+
 def test_restated_ranges_widen_on_the_way_down(spark):
     chain = spark.createDataFrame([(1, 2), (2, 3), (3, 4), (4, 5)], "parent int, child int")
     versions = [("a", 1, "day", False), ("b", 2, "month", False), ("c", 3, "day", True), ("d", 4, "day", False), ("e", 5, "day", False), ("f", None, "day", False)]
