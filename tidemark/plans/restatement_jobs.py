@@ -65,8 +65,8 @@ def restate_downstream_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     wh.overwrite_from(daily, R.customer_revenue_by_day(seen, staged.lines, staged.prices), ["event_date"])
     record(daily, start, end)
-    wh.replace_versioned("lifetime_before", R.running_totals(_without_nulls(wh.read(daily)), end))
-    wh.overwrite_from(lifetime, wh.read("lifetime_before"), ["event_date"])
+    wh.replace_versioned("lifetime_before", R.order_day_totals(_without_nulls(wh.read(daily))))
+    wh.overwrite_from(lifetime, R.running_totals(_without_nulls(wh.read(daily)), end), ["event_date"])
     record(lifetime, start, end)
 
     tables = spark.createDataFrame([(daily, daily, "day", False), (lifetime, lifetime, "day", True)], "name string, model string, unit string, cumulative boolean")
@@ -86,10 +86,21 @@ def restate_downstream_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
     wh.replace_range(lifetime, R.running_totals(carried.unionByName(since), end), "event_date", first, end)
     record(lifetime, first, end)
 
-    before = wh.read("lifetime_before").withColumnRenamed("revenue", "revenue_before")
-    return wh.read(lifetime).join(before, ["customer_id", "event_date"], "left").select(
-        "customer_id", "event_date", "revenue", "revenue_before"
-    )
+    return with_earlier_totals(wh.read(lifetime), wh.read("lifetime_before"))
+
+
+def with_earlier_totals(lifetime: DataFrame, before: DataFrame) -> DataFrame:
+    """``lifetime`` revenue per customer and day with ``revenue_before``, as it was by ``before``.
+
+    ``before`` has totals only for days with an order; each holds until the customer's next.
+    It is null before the first.
+    """
+    none = F.lit(None).cast("double")
+    stored = lifetime.select("customer_id", "event_date", "revenue", none.alias("revenue_before"), F.lit(True).alias("asked"))
+    totals = before.select("customer_id", "event_date", none.alias("revenue"), F.col("revenue").alias("revenue_before"), F.lit(False).alias("asked"))
+    so_far = Window.partitionBy("customer_id").orderBy("event_date", "asked").rowsBetween(Window.unboundedPreceding, 0)
+    known = stored.unionAll(totals).withColumn("revenue_before", F.last("revenue_before", ignorenulls=True).over(so_far))
+    return known.where("asked").drop("asked")
 
 
 def dish_sales_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:

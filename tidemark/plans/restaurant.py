@@ -114,15 +114,19 @@ def lifetime_revenue_backfill(orders, lines, prices, start=CALENDAR_START, end=C
 def running_totals(daily: DataFrame, end) -> DataFrame:
     """``daily`` revenue per customer summed up to each day from the customer's first through ``end``.
 
-    A spine per customer from ``sequence``, joined to daily revenue, then a running sum
-    per customer over at most the days of the calendar.
+    The sums are taken over the days with revenue, and each is then repeated until the
+    next one, so only ``daily`` is shuffled and not the many more days of the result.
     """
-    first = daily.groupBy("customer_id").agg(F.min("event_date").alias("__first"))
-    spine = first.select("customer_id", F.explode(F.sequence("__first", F.lit(end))).alias("event_date"))
+    next_day = F.lead("event_date").over(Window.partitionBy("customer_id").orderBy("event_date"))
+    until = F.coalesce(F.date_sub(next_day, 1), F.lit(end))
+    days = F.explode(F.sequence("event_date", "until")).alias("event_date")
+    return order_day_totals(daily).withColumn("until", until).select("customer_id", days, "revenue")
+
+
+def order_day_totals(daily: DataFrame) -> DataFrame:
+    """``daily`` revenue per customer summed up to each of its days."""
     w = Window.partitionBy("customer_id").orderBy("event_date").rowsBetween(Window.unboundedPreceding, 0)
-    return spine.join(daily, ["customer_id", "event_date"], "left").select(
-        "customer_id", "event_date", F.sum(F.coalesce("revenue", F.lit(0.0))).over(w).alias("revenue")
-    )
+    return daily.select("customer_id", "event_date", F.sum(F.coalesce("revenue", F.lit(0.0))).over(w).alias("revenue"))
 
 
 # ---------------------------------------------------------------- dimensions
