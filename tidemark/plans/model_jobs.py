@@ -80,7 +80,20 @@ def load_in_batches(
     Batches touch disjoint partitions, so up to ``parallelism`` of them run at once
     as concurrent Spark jobs.
     """
-    batches = date_batches(start, end, batch_days)
+    load_batches(wh, table, build, date_batches(start, end, batch_days), time_column, audit, bound, parallelism)
+
+
+def load_batches(
+    wh: Warehouse,
+    table: str,
+    build: Callable[[dt.date, dt.date], DataFrame],
+    batches: list[tuple[dt.date, dt.date]],
+    time_column: str = "event_date",
+    audit: Callable[[DataFrame], None] | None = None,
+    bound: Callable[[dt.date], object] = lambda d: d,
+    parallelism: int = 8,
+) -> None:
+    """Load the given ``batches``, ranges that don't overlap, as ``load_in_batches`` does."""
     if not wh.exists(table) and batches:
         # create the table from the first batch's schema before running batches side by side
         first = build(*batches[0])

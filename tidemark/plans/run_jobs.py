@@ -55,11 +55,9 @@ def missing_batches(wh: Warehouse, model: str, start: dt.date, cutoff: dt.date,
 
 
 def run_daily_model(wh: Warehouse, model: DailyModel, start: dt.date, cutoff: dt.date) -> int:
-    """Load the missing batches of one model; returns how many batches ran."""
+    """Load the missing batches of one model side by side; returns how many batches ran."""
     batches = missing_batches(wh, model.name, start, cutoff, model.batch_days)
-    for s, e in batches:
-        wh.replace_range(model.name, model.build(s, e), "event_date", s, e, audit=model.audit)
-        wh.record_interval(model.name, date_to_epoch_ms(s), date_to_epoch_ms(e) + V.DAY_MS)
+    MJ.load_batches(wh, model.name, model.build, batches, audit=model.audit)
     return len(batches)
 
 
