@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from tidemark.llm.shared import noting_folders
 from tidemark.llm.similar_lines import repeated_lines, without_lines
 
 
@@ -47,5 +48,27 @@ def test_similar_lines_equal_brute_force(spark):
         assert texts[doc_id] == kept
 
 
+def test_long_lines_are_compared_only_if_nearly_similar(spark):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(600)]
+    lines = [rng.sample(words, rng.choice([70, 80, 130, 160, 200, 220])) for _ in range(80)]
+    for line in lines[:40]:
+        changed = line[rng.randrange(len(line) // 8) :]
+        for i in rng.sample(range(len(changed)), len(line) // rng.choice([9, 12, 20])):
+            changed[i] = rng.choice(words)
+        lines.append(changed)
+    sets = [set(line) for line in lines]
+    similar = [any(5 * len(own & other) >= 4 * len(own | other) for other in sets[:i]) for i, own in enumerate(sets)]
+    assert 10 < sum(similar) < 40
+
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
+    folders: list[str] = []
+    with noting_folders(folders):
+        found = {r.doc_id: r.n_removed for r in repeated_lines(docs).collect()}
+    assert found == {i: int(gone) for i, gone in enumerate(similar)}
+    pairs = [spark.read.parquet(folder).count() for folder in folders if "/line-pairs-" in folder]
+    assert sum(pairs) < 150
+
+
 def test_no_documents(spark):
     assert repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -11,6 +11,9 @@ from tidemark.llm.shared import stored
 # has the same size for any corpus.
 GROUPS = 1 << 16
 LINE = ["doc_id", "line"]
+# Lines of more tokens have sketches of twice and four times as many bits.
+LONG, LONGER = 72, 144
+SKETCHES = ["sketch", "half", "quarter", "quarter_of_half"]
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
@@ -41,36 +44,62 @@ def sketched(lines: DataFrame, similarity: float) -> DataFrame:
 
     The prefix has the line's rarest tokens, as many as it takes for two similar lines to
     share one. The sketch has 64 bits, each telling whether an odd number of tokens fall
-    on it: lines differ in at least as many tokens as sketches differ in bits.
+    on it: lines differ in at least as many tokens as sketches differ in bits. Many tokens
+    fill 64 bits with noise, so long lines also have a sketch of half of their tokens, and
+    longer ones of a quarter on either side; those of the other parts follow from them.
     """
     places = _commonness(lines)
-    hashed = lines.select("doc_id", "line", F.transform(tokens_of("text"), lambda word: F.xxhash64(word)).alias("tokens")).where("size(tokens) > 0")
+    text = F.col("text")
+    plain = F.when(text.rlike(r"[\t\x0B\f\r]"), F.translate(text, "\t\x0b\x0c\r", "    ")).otherwise(text)
+    words = F.array_distinct(F.transform(F.split(plain, " "), lambda word: F.xxhash64(word)))
+    hashed = lines.select("doc_id", "line", F.array_remove(words, F.xxhash64(F.lit(""))).alias("tokens"))
     bit = lambda t: F.call_function("shiftleft", F.lit(1).cast("long"), t.bitwiseAND(F.lit(63)).cast("int"))
-    sketch = F.aggregate("tokens", F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(bit(t)))
+    sketch = lambda tokens: F.aggregate(tokens, F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(bit(t)))
+    part = lambda mask, value: sketch(F.filter("tokens", lambda t: t.bitwiseAND(F.lit(mask)) == F.lit(value)))
+    none = F.lit(0).cast("long")
+    n = F.size("tokens")
     keyed = F.transform(
         "tokens", lambda t: F.shiftleft(F.get(places, t.bitwiseAND(F.lit(GROUPS - 1))), 48).bitwiseOR(F.shiftrightunsigned(t, 16))
     )
-    n = F.size("tokens")
-    length = (n - F.ceil(n * F.lit(similarity) - F.lit(1e-9)) + 1).cast("int")
-    return hashed.select(
-        "doc_id", "line", n.alias("n"), F.xxhash64(F.sort_array("tokens")).alias("name"), sketch.alias("sketch"),
-        F.slice(F.sort_array(keyed), F.lit(1), length).alias("prefix"),
+    marks = hashed.select(
+        "doc_id", "line", n.alias("n"), sketch("tokens").alias("sketch"),
+        F.when(n > LONG, part(64, 64)).otherwise(none).alias("half"),
+        F.when(n > LONGER, part(192, 128)).otherwise(none).alias("quarter"),
+        F.when(n > LONGER, part(192, 192)).otherwise(none).alias("quarter_of_half"),
+        F.sort_array(keyed).alias("keyed"),
     )
+    length = (F.col("n") - F.ceil(F.col("n") * F.lit(similarity) - F.lit(1e-9)) + 1).cast("int")
+    prefix = F.transform(F.slice("keyed", F.lit(1), length), lambda t: t.bitwiseAND(F.lit((1 << 31) - 1)).cast("int"))
+    return marks.select("doc_id", "line", "n", F.xxhash64("keyed").alias("name"), *SKETCHES, prefix.alias("prefix"))
+
+
+def _differing_bits() -> Column:
+    """Bits in which the largest sketches that ``own`` and ``other`` both have differ."""
+    whole, half, quarter, of_half = (F.col(f"own.{name}").bitwiseXOR(F.col(f"other.{name}")) for name in SKETCHES)
+    rest = whole.bitwiseXOR(half)
+    in_four = sum(map(F.bit_count, [of_half, half.bitwiseXOR(of_half), quarter, rest.bitwiseXOR(quarter)]), F.lit(0))
+    shorter = F.least("own.n", "other.n")
+    return F.when(shorter <= LONG, F.bit_count(whole)).when(shorter <= LONGER, F.bit_count(half) + F.bit_count(rest)).otherwise(in_four)
 
 
 def _candidates(own: DataFrame, other: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of a line and an earlier one, ``at, before``, with a common token in their prefixes.
+    """Pairs of an unsettled line and an earlier one, ``at, before``, with a common token.
 
     Left out are pairs whose lengths, the places of the common token, or sketches tell that
-    they differ in more tokens than similar lines do.
+    they differ in more tokens than similar lines do. Both sides use the same columns, so
+    an index that is joined with itself is shuffled once.
     """
     own, other = own.alias("own"), other.alias("other")
     most = (F.col("own.n") + F.col("other.n")) * F.lit((1 - similarity) / (1 + similarity)) + F.lit(1e-9)
     left, right = F.col("own.place"), F.col("other.place")
     by_place = F.abs(left - right) + F.abs(F.col("own.n") - left - F.col("other.n") + right)
-    by_sketch = F.bit_count(F.col("own.sketch").bitwiseXOR(F.col("other.sketch")))
-    fits = (F.col("own.token") == F.col("other.token")) & (F.col("other.id") < F.col("own.id")) & (by_place <= most) & (by_sketch <= most)
-    return own.join(other, fits).select(F.col("own.id").alias("at"), F.col("other.id").alias("before"))
+    same_document = F.col("other.doc_id").eqNullSafe(F.col("own.doc_id")) & (F.col("other.line") < F.col("own.line"))
+    null_first = F.col("other.doc_id").isNull() & F.col("own.doc_id").isNotNull()
+    later = F.coalesce(F.col("other.doc_id") < F.col("own.doc_id"), F.lit(False)) | same_document | null_first
+    settled = F.when(later, F.col("own.settled")).otherwise(F.col("other.settled"))
+    fits = (F.col("own.token") == F.col("other.token")) & (by_place <= most) & (_differing_bits() <= most) & later & ~settled
+    at, before = (F.struct(*(F.col(f"{side}.{name}") for name in LINE)) for side in ("own", "other"))
+    return own.join(other, fits).select(at.alias("at"), before.alias("before"))
 
 
 def _similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
@@ -95,28 +124,29 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     word stay. ``without_lines`` applies the result to the documents.
 
     Lines of equal words are grouped; of each group the first takes part in a join on the
-    tokens of its prefix. There it is first compared with the earliest line of each of its
-    tokens, which settles what is near many others, and only if none of these is similar
-    with all earlier lines. So a group of similar lines makes pairs in proportion to its
-    size. All candidates are verified on their words.
+    tokens of its prefix. Before that it is compared with the earliest line of the two most
+    common of these tokens, which settles what is near many others. So a group of similar
+    lines makes pairs in proportion to its size. All candidates are verified on their words.
 
     Null texts have one empty line. A null doc_id comes before all others, and rows of one
     doc_id are counted together. An empty table gives no rows.
     """
     lines = split_lines(docs)
-    marks = stored(sketched(lines, similarity), "line-marks").withColumn("id", F.struct(*LINE))
-    groups = marks.groupBy("name", "n", "sketch").agg(F.min("id").alias("id"), F.any_value("prefix").alias("prefix"))
-    first = stored(groups, "line-groups")
+    marks = stored(sketched(lines, similarity), "line-marks").where("n > 0").withColumn("id", F.struct(*LINE))
+    same = ["name", "n", *SKETCHES]
+    first = stored(marks.groupBy(*same).agg(F.min("id").alias("id"), F.any_value("prefix").alias("prefix")), "line-groups")
     equal = marks.join(first.select("name", "n", "sketch", F.col("id").alias("first")), ["name", "n", "sketch"]).where("id > first").select("id")
 
     # Shorter lines are similar to none but equal ones: one word more or less is too much.
-    index = first.where(F.col("n") + 1 >= 1 / (1 - similarity) - 1e-9).select("id", "n", "sketch", F.posexplode("prefix").alias("place", "token"))
-    earliest = index.groupBy("token").agg(F.min(F.struct("id", "n", "sketch", "place")).alias("e")).select("token", "e.*")
-    near_first = stored(_candidates(index, earliest, similarity).distinct(), "near-first")
-    rest = index.join(near_first.select(F.col("at").alias("id")).distinct(), "id", "left_anti")
-    similar = stored(_similar(near_first.union(_candidates(rest, index, similarity)), lines, similarity), "similar-lines")
-    missed = near_first.select(F.col("at").alias("id")).distinct().join(similar, "id", "left_anti")
-    others = _similar(_candidates(index.join(missed, "id", "left_semi"), index, similarity), lines, similarity)
+    open_lines = first.where(F.col("n") + 1 >= 1 / (1 - similarity) - 1e-9)
+    columns = ["id.doc_id", "id.line", "n", *SKETCHES]
+    common = open_lines.select(*columns, F.lit(False).alias("settled"), F.size("prefix").alias("length"), F.posexplode("prefix").alias("place", "token"))
+    common = common.where("place >= length - 2").drop("length")
+    earliest = common.groupBy("token").agg(F.min(F.struct(*LINE, "n", *SKETCHES, "settled", "place")).alias("e")).select("token", "e.*")
+    similar = stored(_similar(_candidates(common, earliest, similarity), lines, similarity), "similar-lines")
+    known = open_lines.join(similar.withColumn("found", F.lit(True)), "id", "left").withColumn("settled", F.coalesce("found", F.lit(False)))
+    index = known.select(*columns, "settled", F.posexplode("prefix").alias("place", "token"))
+    others = _similar(_candidates(index, index, similarity), lines, similarity)
 
     gone = equal.union(similar).union(others).select("id.*").groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("removed"))
     count = F.size(F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), "\n")).cast("long")
