@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 
-from tidemark.llm.shared import noting_folders
+from tidemark.llm import similar_lines
+from tidemark.llm.shared import noting_folders, stored
 from tidemark.llm.similar_lines import repeated_lines, without_lines
 
 
@@ -70,5 +71,25 @@ def test_long_lines_are_compared_only_if_nearly_similar(spark):
     assert sum(pairs) < 150
 
 
+def test_texts_are_not_shuffled_to_compare_few_lines(spark, monkeypatch, capsys):
+    plans = {}
+
+    def noting_plans(df, name):
+        df.explain()
+        plans[name] = capsys.readouterr().out
+        return stored(df, name)
+
+    monkeypatch.setattr(similar_lines, "stored", noting_plans)
+    docs = spark.createDataFrame(made_up_documents(), "doc_id long, text string, removed array<int>, token string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        repeated_lines(docs)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plans["line-words"]
+    assert "SortMergeJoin" not in plans["line-words"]
+
+
 def test_no_documents(spark):
     assert repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -11,6 +11,9 @@ from tidemark.llm.shared import stored
 # has the same size for any corpus.
 GROUPS = 1 << 16
 LINE = ["doc_id", "line"]
+# Up to so many lines to compare are sent to all tasks (about 50 MB), so that the texts of the
+# other lines aren't shuffled.
+FEW = 500_000
 # Lines of more tokens have sketches of twice and four times as many bits.
 LONG, LONGER = 72, 144
 SKETCHES = ["sketch", "half", "quarter", "quarter_of_half"]
@@ -105,7 +108,9 @@ def _candidates(own: DataFrame, other: DataFrame, similarity: float) -> DataFram
 def _similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """``id`` of the lines whose words are similar to those of an earlier line of ``pairs``."""
     pairs = stored(pairs.distinct(), "line-pairs")
-    wanted = pairs.select(F.explode(F.array("at", "before")).alias("id")).distinct()
+    wanted = stored(pairs.select(F.explode(F.array("at", "before")).alias("id")).distinct(), "compared-lines")
+    if wanted.count() <= FEW:
+        wanted = F.broadcast(wanted)
     words = stored(lines.select(F.struct(*LINE).alias("id"), "text").join(wanted, "id").select("id", tokens_of("text").alias("words")), "line-words")
     both = pairs.join(words.select(F.col("id").alias("at"), F.col("words").alias("own")), "at").join(
         words.select(F.col("id").alias("before"), F.col("words").alias("other")), "before"
